@@ -10,7 +10,10 @@ WHITESPACE = " \t\n\u000b\f\r"
 
 # A decimal number as text: optional sign, digits with an optional fraction,
 # or a point followed by digits.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+
+# Text a number-typed column should hold: optional sign, digits, optional fraction.
+DECLARED_NUMBER_PATTERN = r"^[+-]?[0-9]+([.][0-9]*)?$"
 
 
 def _col(c) -> Column:
