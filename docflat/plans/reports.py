@@ -26,7 +26,8 @@ from docflat.functions.text import ev_class, strip_ws
 from docflat.operators.analytics import rank_by_count, rank_by_mean, top_k
 from docflat.plans.catalog import EV_TYPE, MAKE, MODEL, MODEL_YEAR, RANGE, VEHICLE_ID, loaded_records
 
-N_ROWS = F.count(F.lit(1))
+def _rows():
+    return F.count(F.lit(1))
 
 
 def _vehicles(alias: str = "n_vehicles"):
@@ -49,7 +50,7 @@ def makes_by_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per make as written: records, distinct vehicles and plug-in hybrid records."""
     recs = loaded_records(spark, folder, [VEHICLE_ID, MAKE, EV_TYPE])
     return recs.groupBy(MAKE).agg(
-        N_ROWS.alias("n_records"),
+        _rows().alias("n_records"),
         _vehicles(),
         F.count(F.when(F.col(EV_TYPE).contains("PHEV"), 1)).alias("n_phev"),
     )
@@ -60,7 +61,7 @@ def range_stats_by_make_model(spark: SparkSession, folder: str) -> DataFrame:
     recs = loaded_records(spark, folder, [MAKE, MODEL, RANGE]).select(MAKE, MODEL, lenient_int(RANGE).alias("r"))
     kept = recs.where(F.col(MAKE).isNotNull() & (F.col("r") > 0))
     return kept.groupBy(MAKE, MODEL).agg(
-        N_ROWS.alias("n"),
+        _rows().alias("n"),
         F.min("r").alias("min_range"),
         F.max("r").alias("max_range"),
         F.avg("r").alias("avg_range"),
@@ -71,7 +72,7 @@ def phev_share_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Per region: records, plug-in hybrids, battery-electrics and the plug-in share."""
     recs = loaded_records(spark, folder, ["Region", EV_TYPE])
     grouped = recs.groupBy("Region").agg(
-        N_ROWS.alias("n_records"),
+        _rows().alias("n_records"),
         F.count(F.when(F.col(EV_TYPE).contains("PHEV"), 1)).alias("n_phev"),
         F.count(F.when(F.col(EV_TYPE).contains("BEV"), 1)).alias("n_bev"),
     )
@@ -82,20 +83,20 @@ def vehicles_by_model_year(spark: SparkSession, folder: str) -> DataFrame:
     """Records and distinct vehicles per model year and vehicle class (PHEV, BEV or unknown)."""
     recs = loaded_records(spark, folder, [VEHICLE_ID, MODEL_YEAR, EV_TYPE])
     keyed = recs.select(VEHICLE_ID, four_digit_year(MODEL_YEAR).alias("model_year"), ev_class(EV_TYPE).alias("ev_class"))
-    return keyed.groupBy("model_year", "ev_class").agg(N_ROWS.alias("n_records"), _vehicles())
+    return keyed.groupBy("model_year", "ev_class").agg(_rows().alias("n_records"), _vehicles())
 
 
 def registrations_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly registrations from Registered On, read as YYYY-MM-DD or MM/DD/YYYY."""
     recs = loaded_records(spark, folder, [VEHICLE_ID, "Registered_On"])
     keyed = recs.select(VEHICLE_ID, F.trunc(two_format_date("Registered_On"), "month").alias("month"))
-    return keyed.groupBy("month").agg(N_ROWS.alias("n_records"), _vehicles())
+    return keyed.groupBy("month").agg(_rows().alias("n_records"), _vehicles())
 
 
 def eligibility_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Records and distinct vehicles per incentive eligibility statement as written."""
     recs = loaded_records(spark, folder, [VEHICLE_ID, "Incentive_Eligibility"])
-    return recs.groupBy("Incentive_Eligibility").agg(N_ROWS.alias("n_records"), _vehicles())
+    return recs.groupBy("Incentive_Eligibility").agg(_rows().alias("n_records"), _vehicles())
 
 
 def top_towns_by_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +109,7 @@ def top_towns_by_count(spark: SparkSession, folder: str) -> DataFrame:
 def make_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Makes written in several ways that differ only by case or surrounding white space."""
     recs = loaded_records(spark, folder, [MAKE]).where(F.col(MAKE).isNotNull())
-    spellings = recs.groupBy(F.upper(strip_ws(MAKE)).alias("make_key"), MAKE).agg(N_ROWS.alias("n"))
+    spellings = recs.groupBy(F.upper(strip_ws(MAKE)).alias("make_key"), MAKE).agg(_rows().alias("n"))
     keyed = spellings.groupBy("make_key").agg(
         F.array_sort(F.collect_list(MAKE)).alias("variants"),
         F.sum("n").alias("n_records"),
@@ -124,7 +125,7 @@ def utility_split(spark: SparkSession, folder: str) -> DataFrame:
         F.filter(F.transform(F.split(F.col("Utility"), r"\|\|"), lambda p: strip_ws(p)), lambda p: p != "")
     )
     exploded = recs.select(VEHICLE_ID, F.explode(parts).alias("utility"))
-    return exploded.groupBy("utility").agg(N_ROWS.alias("n_records"), _vehicles())
+    return exploded.groupBy("utility").agg(_rows().alias("n_records"), _vehicles())
 
 
 def model_year_range_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +137,7 @@ def model_year_range_trend(spark: SparkSession, folder: str) -> DataFrame:
         (F.col(EV_TYPE).contains("BEV") & ~F.col(EV_TYPE).contains("PHEV")).alias("bev"),
     )
     kept = typed.where(F.col("bev") & (F.col("r") > 0) & F.col("model_year").isNotNull())
-    return kept.groupBy("model_year").agg(N_ROWS.alias("n"), F.avg("r").alias("avg_range"), F.max("r").alias("max_range"))
+    return kept.groupBy("model_year").agg(_rows().alias("n"), F.avg("r").alias("avg_range"), F.max("r").alias("max_range"))
 
 
 def price_stats_by_make(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +145,7 @@ def price_stats_by_make(spark: SparkSession, folder: str) -> DataFrame:
     recs = loaded_records(spark, folder, [MAKE, "Base_Price"]).select(MAKE, digits_long("Base_Price").alias("price"))
     kept = recs.where(F.col(MAKE).isNotNull() & (F.col("price") > 0))
     return kept.groupBy(MAKE).agg(
-        N_ROWS.alias("n_priced"),
+        _rows().alias("n_priced"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.avg("price").alias("avg_price"),
