@@ -27,17 +27,26 @@ def header_names(columns: Column | None = None) -> Column:
 
 
 def dedupe_names(names: Column, reserved=RESERVED_NAMES) -> Column:
-    """Suffix ``_2``, ``_3``... to names equal, ignoring case, to an earlier one or to a reserved name."""
-    lowered = F.transform(names, lambda n: F.lower(n))
+    """Suffix ``_2``, ``_3``... to names equal, ignoring case, to an earlier one or to a reserved name.
+
+    One left fold over the header: the accumulator carries the lower-cased names
+    seen so far, so each name is cleaned and lower-cased once.
+    """
     taken = F.array(*[F.lit(r.lower()) for r in reserved]) if reserved else F.array().cast("array<string>")
+    empty = F.array().cast("array<string>")
 
-    def rename(n, i):
+    def step(acc, n):
         low = F.lower(n)
-        seen = F.size(F.filter(F.slice(lowered, F.lit(1), i + 1), lambda x: x == low))
-        k = seen + F.when(F.array_contains(taken, low), 1).otherwise(0)
-        return F.when(k > 1, F.concat(n, F.lit("_"), k.cast("string"))).otherwise(n)
-
-    return F.transform(names, rename)
+        k = F.size(F.filter(acc.getField("seen"), lambda x: x == low)) + 1
+        k = k + F.when(F.array_contains(taken, low), 1).otherwise(0)
+        renamed = F.when(k > 1, F.concat(n, F.lit("_"), k.cast("string"))).otherwise(n)
+        return F.struct(
+            F.concat(acc.getField("seen"), F.array(low)).alias("seen"),
+            F.concat(acc.getField("out"), F.array(renamed)).alias("out"),
+        )
+
+    start = F.struct(empty.alias("seen"), empty.alias("out"))
+    return F.aggregate(names, start, step, lambda acc: acc.getField("out"))
 
 
 def verbatim_column_names(names: Column | None = None) -> Column:

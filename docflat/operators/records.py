@@ -48,12 +48,19 @@ def records(
     ``row`` the whole row array cut or padded to the header width.
     """
     doc_columns = dict(doc_columns or {})
-    names = record_column_names()
-    slots = [F.array_position(names, F.lit(c)).cast("int").alias(f"_slot{i}") for i, c in enumerate(columns)]
     extra = [v.alias(k) for k, v in doc_columns.items()]
-    width = [F.size(F.col("doc.meta.view.columns")).alias("_width")] if row else []
-    per_doc = docs.select(F.col("path").alias("source_file"), *extra, *slots, *width, F.col("doc.data").alias("_data"))
-    carried = ["source_file", *doc_columns.keys(), *[f"_slot{i}" for i in range(len(columns))], *(["_width"] if row else [])]
+    named = docs.select(
+        F.col("path").alias("source_file"),
+        *extra,
+        record_column_names().alias("_names"),
+        F.size(F.col("doc.meta.view.columns")).alias("_width"),
+        F.col("doc.data").alias("_data"),
+    )
+    # Positions are found once per document, before its rows are exploded.
+    slots = [F.array_position("_names", F.lit(c)).cast("int").alias(f"_slot{i}") for i, c in enumerate(columns)]
+    keep = ["source_file", *doc_columns.keys()]
+    per_doc = named.select(*keep, *slots, "_width", "_data")
+    carried = [*keep, *[f"_slot{i}" for i in range(len(columns))], "_width"]
     exploded = per_doc.select(*carried, F.posexplode("_data").alias("_pos", "_row"))
     out = [
         "source_file",

@@ -104,9 +104,13 @@ def parse_documents(files: DataFrame, schema: T.StructType = DOCUMENT_SCHEMA) ->
     """Add ``doc`` (the parsed body), ``reason`` (why it cannot be loaded, or NULL) and ``valid``.
 
     Parsing is a per-row expression, so it runs in the scan tasks with no shuffle
-    and scales with the number of files.
+    and scales with the number of files.  The parsed document is produced by a
+    one-element generator: filters on ``valid`` and the many field references
+    downstream then read that one value instead of having the optimizer copy the
+    parse into each of them, so every body is parsed exactly once.
     """
-    parsed = files.withColumn("doc", F.from_json(F.col("body"), schema, _PARSE_OPTIONS))
+    parse = F.from_json(F.col("body"), schema, _PARSE_OPTIONS)
+    parsed = files.select("*", F.inline(F.array(F.struct(parse.alias("doc")))))
     return parsed.withColumn("reason", _reason(F.col("body"), F.col("doc"))).withColumn(
         "valid", F.col("reason").isNull()
     )
