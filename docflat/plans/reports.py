@@ -25,6 +25,44 @@ from docflat.functions.casts import (
 from docflat.functions.text import ev_class, strip_ws
 from docflat.operators.analytics import rank_by_count, rank_by_mean, top_k
 from docflat.plans.catalog import EV_TYPE, MAKE, MODEL, MODEL_YEAR, RANGE, VEHICLE_ID, loaded_records
+from docflat.plans.reference_sql import CURRENT_RECORDS
+
+TOP_MAKES_BY_RANGE_SQL = CURRENT_RECORDS + """
+SELECT make AS "Make", count(*) AS "count", avg(r_int) AS "Avg_Electric_Range"
+FROM typed WHERE make IS NOT NULL AND r_int > 0
+GROUP BY make ORDER BY 3 DESC, 1 LIMIT 25
+"""
+
+TOP_PLUGIN_MODELS_SQL = CURRENT_RECORDS + """
+SELECT make AS "Make", model AS "Model", count(*) AS "count"
+FROM typed WHERE contains(ev_type, 'PHEV')
+GROUP BY make, model ORDER BY 3 DESC, 1 NULLS LAST, 2 NULLS LAST LIMIT 25
+"""
+
+MAKES_BY_COUNT_SQL = CURRENT_RECORDS + """
+SELECT make AS "Make", count(*) AS n_records, count(DISTINCT vehicle_id) AS n_vehicles,
+       count(*) FILTER (WHERE contains(ev_type, 'PHEV')) AS n_phev
+FROM typed GROUP BY make
+"""
+
+RANGE_STATS_BY_MAKE_MODEL_SQL = CURRENT_RECORDS + """
+SELECT make AS "Make", model AS "Model", count(*) AS n, min(r_int) AS min_range, max(r_int) AS max_range,
+       avg(r_int) AS avg_range
+FROM typed WHERE make IS NOT NULL AND r_int > 0 GROUP BY make, model
+"""
+
+PHEV_SHARE_BY_REGION_SQL = CURRENT_RECORDS + """
+SELECT region AS "Region", count(*) AS n_records,
+       count(*) FILTER (WHERE contains(ev_type, 'PHEV')) AS n_phev,
+       count(*) FILTER (WHERE contains(ev_type, 'BEV')) AS n_bev,
+       (count(*) FILTER (WHERE contains(ev_type, 'PHEV')))::DOUBLE / count(*) AS phev_share
+FROM typed GROUP BY region
+"""
+
+ELIGIBILITY_BREAKDOWN_SQL = CURRENT_RECORDS + """
+SELECT eligibility AS "Incentive_Eligibility", count(*) AS n_records, count(DISTINCT vehicle_id) AS n_vehicles
+FROM typed GROUP BY eligibility
+"""
 
 def _rows():
     return F.count(F.lit(1))

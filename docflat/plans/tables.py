@@ -10,8 +10,26 @@ from docflat.operators.header import header_entries, name_mapping
 from docflat.operators.records import records, records_table as build_records_table
 from docflat.operators.reshape import explode_structs, flatten_struct, row_widths
 from docflat.plans.catalog import RANGE, current_documents, loaded_documents, loaded_records, new_load_id
+from docflat.plans.reference_sql import CURRENT_RECORDS
 from docflat.sources.documents import document_scan, view
 
+JSON_DOCUMENT_SCAN_SQL = CURRENT_RECORDS + """
+SELECT path, reason IS NULL AS valid,
+       CASE WHEN reason IS NULL THEN json_extract_string(body, '$.meta.view.id') END AS view_id,
+       CASE WHEN reason IS NULL THEN json_array_length(body, '$.meta.view.columns')::INTEGER END AS n_columns,
+       CASE WHEN reason IS NULL THEN json_array_length(body, '$.data')::BIGINT END AS n_rows
+FROM scan
+"""
+
+RECORD_COUNT_SQL = CURRENT_RECORDS + """
+SELECT coalesce(sum(json_array_length(body, '$.data')), 0)::BIGINT AS n_records, count(*) AS n_files
+FROM scan WHERE reason IS NULL
+"""
+
+LENIENT_INT_CAST_SQL = CURRENT_RECORDS + """
+SELECT range_text, any_value(r_int) AS range_int, count(*) AS n_records FROM typed GROUP BY range_text
+"""
+
 
 def metadata_table_of(docs: DataFrame, load_id: str) -> DataFrame:
     """One wide row per document: ``source_file``, every direct field of ``meta.view``, ``raw_data_id``."""
