@@ -161,3 +161,41 @@ def test_landing_stream_restart_adds_only_new_files(spark, scratch_dir):
     batch = spark.read.parquet(f"{deliveries}/wave=2")
     stream.process_batch(batch, 1)
     assert recs.read(spark).count() == 2
+
+
+def test_table_full_refresh_counts(spark):
+    from brute import Docs
+
+    folder = data_dir("sf0.001")
+    docs = Docs(folder)
+    got = rows(jobs.table_full_refresh(spark, folder, prefix=prefix()))
+    assert got == [(len(docs.records()), 1, len(docs.columns()) + 2)]
+
+
+def test_ingest_documents_counts_match_queries(spark):
+    from brute import Docs
+
+    folder = data_dir("odd")
+    docs = Docs(folder)
+    p = prefix()
+    got = dict(rows(jobs.ingest_documents(spark, folder, prefix=p)))
+    n_approvals = sum(len(doc["meta"]["view"].get("approvals") or []) for _, doc in docs.valid)
+    assert got == {f"{p}view": len(docs.valid), f"{p}approvals": n_approvals, f"{p}records": len(docs.records())}
+    quarantined = spark.table(f"{p}quarantine").count()
+    assert quarantined == sum(1 for _, reason, _ in docs.scan if reason)
+
+
+def test_ingest_and_archive_job(spark, scratch_dir):
+    from brute import Docs
+
+    folder = data_dir("sf0.001")
+    docs = Docs(folder)
+    at = dt.datetime(2024, 5, 6, 7, 8, 9)
+    got = jobs.ingest_and_archive_job(spark, folder, load_id="job-1", at=at, archive_path=f"{scratch_dir}/job-archive", prefix=prefix())
+    expected = [
+        (f["path"], reason is None, f["path"].replace("/mnt/landing/", "/mnt/archive/", 1) + "_20240506070809")
+        for f, reason, _ in docs.scan
+    ]
+    from compare import assert_same
+
+    assert_same(rows(got), expected)
