@@ -11,6 +11,7 @@ from docflat.sources.documents import (
     DOCUMENT_SCHEMA,
     parse_documents,
     read_documents,
+    as_documents,
     drop_corrupt,
     document_scan,
     valid_documents,
@@ -25,6 +26,7 @@ __all__ = [
     "DOCUMENT_SCHEMA",
     "parse_documents",
     "read_documents",
+    "as_documents",
     "drop_corrupt",
     "document_scan",
     "valid_documents",

@@ -157,8 +157,23 @@ def read_documents(
     return df.select("*", F.col("_metadata.file_path").alias("source_file"))
 
 
+def as_documents(files_read: DataFrame) -> DataFrame:
+    """Documents from :func:`read_documents` in the shape the loaders use: ``path`` and a ``doc`` struct.
+
+    Rows are cast to text cells, so files read with an inferred schema (where a
+    column of bare numbers infers as numbers) give the same records.
+    """
+    data = F.col("data").cast("array<array<string>>")
+    return files_read.select(F.col("source_file").alias("path"), F.struct(F.col("meta"), data.alias("data")).alias("doc"))
+
+
 def drop_corrupt(docs: DataFrame) -> DataFrame:
-    """Keep documents the reader parsed cleanly and remove the corrupt-record column."""
+    """Keep documents the reader parsed cleanly and remove the corrupt-record column.
+
+    Spark rejects a query over raw JSON files whose only input column is the
+    corrupt record, so use the result with at least one document column (as
+    every loader does) rather than, say, a bare ``count()``.
+    """
     if CORRUPT not in docs.columns:
         return docs
     return docs.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
