@@ -68,7 +68,7 @@ def test_read_documents_from_json_files(spark):
         f.write(document("j-2", GOLDEN_ROWS[:2])[:-15])
     raw = read_documents(spark, folder, schema=DOCUMENT_SCHEMA)
     clean = drop_corrupt(raw)
-    assert clean.select("source_file", "meta").count() == 1
+    assert len(clean.select("source_file", "meta").collect()) == 1
     recs = records_table(as_documents(clean), "load")
     assert recs.count() == len(GOLDEN_ROWS)
     assert rows(recs.where(F.col("Vehicle_Id") == "2"), ["Make", "Electric_Range"]) == [("ALDER", "40")]
