@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from docflat.functions.text import NUMBER_PATTERN, _col, strip_ws
 
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
-
-
 def lenient_int(c) -> Column:
     """Whole number a text denotes, truncated toward zero; NULL when not a plain number or out of INT range.
 
@@ -22,10 +19,10 @@ def lenient_int(c) -> Column:
     ``''`` and ``'2147483648'`` give NULL.
     """
     t = strip_ws(c)
-    as_decimal = t.try_cast("decimal(38,10)")
-    truncated = F.when(as_decimal >= 0, F.floor(as_decimal)).otherwise(F.ceil(as_decimal))
-    in_range = (truncated >= F.lit(_INT_MIN)) & (truncated <= F.lit(_INT_MAX))
-    return F.when(t.rlike(NUMBER_PATTERN) & in_range, truncated.cast("int"))
+    # Decimal to integral casts truncate toward zero; try_cast gives NULL when a
+    # value does not fit BIGINT and then INT.
+    whole = t.try_cast("decimal(38,10)").try_cast("bigint").try_cast("int")
+    return F.when(t.rlike(NUMBER_PATTERN), whole)
 
 
 def _digits(c, pattern: str, type_name: str) -> Column:
