@@ -82,7 +82,9 @@ def view(field: str | None = None, doc: str = "doc") -> Column:
 
 
 def _reason(body: Column, doc: Column) -> Column:
-    blank = body.isNull() | (F.btrim(body, F.lit(WHITESPACE)) == F.lit(""))
+    # Only an empty or blank body parses to nothing at all, so bodies are trimmed
+    # only when the parse is empty.
+    blank = body.isNull() | (doc.isNull() & (F.btrim(body, F.lit(WHITESPACE)) == F.lit("")))
     corrupt = doc.getField(CORRUPT).isNotNull()
     meta, data = doc.getField("meta"), doc.getField("data")
     # A syntax error leaves nothing parsed; a type mismatch keeps the other fields.
