@@ -102,7 +102,7 @@ def lenient_int_cast(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """The union of header columns over loaded documents: files carrying each, first position, declared types."""
-    from docflat.operators.header import header_names, verbatim_column_names
+    from docflat.operators.header import verbatim_column_names
 
     docs = loaded_documents(spark, folder)
     entries = docs.select(

@@ -158,7 +158,7 @@ def test_landing_stream_restart_adds_only_new_files(spark, scratch_dir):
     assert log.count() == 3 and log.select("path").distinct().count() == 3
     assert rows(bad.read(spark), ["path", "reason"]) == [("/l/bad.json", "not_json")]
     # Replaying a batch rewrites only that load.
-    batch = spark.read.parquet(f"{deliveries}/wave=2")
+    batch = spark.read.schema(LISTING_SCHEMA).parquet(f"{deliveries}/wave=2")
     stream.process_batch(batch, 1)
     assert recs.read(spark).count() == 2
 
