@@ -199,3 +199,27 @@ def test_ingest_and_archive_job(spark, scratch_dir):
     from compare import assert_same
 
     assert_same(rows(got), expected)
+
+
+def test_landing_folder_stream_reads_real_files(spark, scratch_dir):
+    from docflat.streaming import landing_folder_stream
+
+    state = f"{scratch_dir}/folder-stream-{uuid.uuid4().hex[:6]}"
+    landing = f"{state}/landing/registry/v-1"
+    import os
+
+    os.makedirs(landing)
+    with open(f"{landing}/a.json", "w") as f:
+        f.write(document("v-1", [["1", "M", "X", "Battery (BEV)", "10"], ["2", "N", "Y", "Hybrid (PHEV)", "20"]]))
+    with open(f"{landing}/broken.json", "w") as f:
+        f.write('{"meta": {"view": ')
+    stream = LandingStream(spark, state, "folder")
+    recs, bad = RecordsSink(f"{state}/records"), QuarantineSink(f"{state}/bad")
+    stream.add(recs, bad)
+    stream.run(landing_folder_stream(spark, f"{state}/landing"))
+    assert sorted(r[0] for r in recs.read(spark).select("Vehicle_Id").collect()) == ["1", "2"]
+    assert [r["reason"] for r in bad.read(spark).collect()] == ["not_json"]
+    with open(f"{landing}/b.json", "w") as f:
+        f.write(document("v-1", [["3", "O", "Z", "Battery (BEV)", "30"]]))
+    LandingStream(spark, state, "folder").add(recs, bad).run(landing_folder_stream(spark, f"{state}/landing"))
+    assert recs.read(spark).count() == 3
