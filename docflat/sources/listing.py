@@ -57,7 +57,10 @@ def current_files(files: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_
 
 
 def list_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """A folder as a listing: ``(path, modified_at, length)`` without reading file contents."""
+    """A folder as a listing: ``(path, modified_at, length)`` without reading file contents.
+
+    Spark's binary-file source leaves out empty files.
+    """
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", str(recursive).lower())
@@ -67,7 +70,11 @@ def list_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
 
 
 def read_landing_folder(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """A folder of export files as a listing with bodies (UTF-8 text of each whole file)."""
+    """A folder of export files as a listing with bodies (UTF-8 text of each whole file).
+
+    Spark's binary-file source leaves out empty files, so they never reach the
+    quarantine from here; a listing table that records them keeps them.
+    """
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", str(recursive).lower())

@@ -223,3 +223,25 @@ def test_landing_folder_stream_reads_real_files(spark, scratch_dir):
         f.write(document("v-1", [["3", "O", "Z", "Battery (BEV)", "30"]]))
     LandingStream(spark, state, "folder").add(recs, bad).run(landing_folder_stream(spark, f"{state}/landing"))
     assert recs.read(spark).count() == 3
+
+
+def test_real_folder_listing(spark, scratch_dir):
+    import os
+
+    from docflat.sources import list_files, read_landing_folder
+    from docflat.sources.documents import parse_documents
+
+    folder = f"{scratch_dir}/real-{uuid.uuid4().hex[:6]}/registry/x"
+    os.makedirs(folder)
+    body = document("x", [["1", "M", "X", "Battery (BEV)", "10"]])
+    with open(f"{folder}/a.json", "w") as f:
+        f.write(body)
+    with open(f"{folder}/empty.json", "w") as f:
+        f.write("")
+    listed = {os.path.basename(r["path"]): r["length"] for r in list_files(spark, os.path.dirname(folder)).collect()}
+    assert listed["a.json"] == len(body.encode())
+    files = read_landing_folder(spark, os.path.dirname(folder))
+    docs = {os.path.basename(r["path"]): r["valid"] for r in parse_documents(files).collect()}
+    assert docs["a.json"] is True
+    # Spark's binary-file source does not return empty files.
+    assert "empty.json" not in docs and "empty.json" not in listed
