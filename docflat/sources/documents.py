@@ -91,6 +91,10 @@ def _reason(body: Column, doc: Column) -> Column:
     # Only when both are empty is a second, shape-free parse needed.
     ambiguous = corrupt & meta.isNull() & data.isNull()
     syntax_bad = ambiguous & F.from_json(body, _SYNTAX_SCHEMA, _PARSE_OPTIONS).getField(CORRUPT).isNotNull()
+    # The parser stops after the first value; one JSON object must also be the
+    # last thing in the body, so it ends with '}' (text after it is not one object).
+    trailing = ~body.rlike(r"\}[ \t\n\r]*$")
+    syntax_bad = syntax_bad | trailing
     rows_bad = data.isNull() | F.exists(data, lambda r: r.isNull())
     columns = meta.getField("view").getField("columns")
     header_bad = columns.isNull() | F.exists(columns, lambda c: c.isNull() | c.getField("name").isNull())
