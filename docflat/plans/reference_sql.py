@@ -48,10 +48,23 @@ WITH cur AS (
     CASE WHEN clean[list_position(list_transform(clean, lambda n: lower(n)), 'region')] = 'Region'
          THEN list_position(list_transform(clean, lambda n: lower(n)), 'region') END AS p_region,
     CASE WHEN clean[list_position(list_transform(clean, lambda n: lower(n)), 'incentive_eligibility')] = 'Incentive_Eligibility'
-         THEN list_position(list_transform(clean, lambda n: lower(n)), 'incentive_eligibility') END AS p_elig
+         THEN list_position(list_transform(clean, lambda n: lower(n)), 'incentive_eligibility') END AS p_elig,
+    CASE WHEN clean[list_position(list_transform(clean, lambda n: lower(n)), 'town')] = 'Town'
+         THEN list_position(list_transform(clean, lambda n: lower(n)), 'town') END AS p_town,
+    CASE WHEN clean[list_position(list_transform(clean, lambda n: lower(n)), 'model_year')] = 'Model_Year'
+         THEN list_position(list_transform(clean, lambda n: lower(n)), 'model_year') END AS p_year,
+    CASE WHEN clean[list_position(list_transform(clean, lambda n: lower(n)), 'base_price')] = 'Base_Price'
+         THEN list_position(list_transform(clean, lambda n: lower(n)), 'base_price') END AS p_price,
+    CASE WHEN clean[list_position(list_transform(clean, lambda n: lower(n)), 'district')] = 'District'
+         THEN list_position(list_transform(clean, lambda n: lower(n)), 'district') END AS p_district,
+    CASE WHEN clean[list_position(list_transform(clean, lambda n: lower(n)), 'utility')] = 'Utility'
+         THEN list_position(list_transform(clean, lambda n: lower(n)), 'utility') END AS p_utility,
+    CASE WHEN clean[list_position(list_transform(clean, lambda n: lower(n)), 'registered_on')] = 'Registered_On'
+         THEN list_position(list_transform(clean, lambda n: lower(n)), 'registered_on') END AS p_registered
   FROM docs
 ), rows_ AS (
   SELECT path, p_vehicle, p_make, p_model, p_type, p_range, p_region, p_elig,
+         p_town, p_year, p_price, p_district, p_utility, p_registered,
          unnest(json_extract(body, '$.data[*]')) AS r
   FROM slots
 ), recs AS (
@@ -62,14 +75,31 @@ WITH cur AS (
     json_extract_string(r, '$[' || (p_type - 1) || ']') AS ev_type,
     json_extract_string(r, '$[' || (p_range - 1) || ']') AS range_text,
     json_extract_string(r, '$[' || (p_region - 1) || ']') AS region,
-    json_extract_string(r, '$[' || (p_elig - 1) || ']') AS eligibility
+    json_extract_string(r, '$[' || (p_elig - 1) || ']') AS eligibility,
+    json_extract_string(r, '$[' || (p_town - 1) || ']') AS town,
+    json_extract_string(r, '$[' || (p_year - 1) || ']') AS model_year_text,
+    json_extract_string(r, '$[' || (p_price - 1) || ']') AS price_text,
+    json_extract_string(r, '$[' || (p_district - 1) || ']') AS district_text,
+    json_extract_string(r, '$[' || (p_utility - 1) || ']') AS utility,
+    json_extract_string(r, '$[' || (p_registered - 1) || ']') AS registered_text
   FROM rows_
 ), typed AS (
   SELECT *,
     CASE WHEN regexp_full_match(trim(range_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
                                 '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
          THEN TRY_CAST(trunc(TRY_CAST(trim(range_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DECIMAL(38,10))) AS INTEGER)
-    END AS r_int
+    END AS r_int,
+    CASE WHEN regexp_full_match(trim(model_year_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]{4}')
+         THEN CAST(trim(model_year_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS INTEGER) END AS model_year,
+    CASE WHEN contains(lower(ev_type), 'phev') THEN 'PHEV' WHEN contains(lower(ev_type), 'bev') THEN 'BEV'
+         ELSE 'unknown' END AS ev_class,
+    CASE WHEN regexp_full_match(registered_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(registered_text, '%Y-%m-%d') AS DATE)
+         WHEN regexp_full_match(registered_text, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(registered_text, '%m/%d/%Y') AS DATE)
+    END AS registered_on,
+    CASE WHEN regexp_full_match(trim(price_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]+')
+         THEN TRY_CAST(trim(price_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) END AS price,
+    CASE WHEN regexp_full_match(trim(district_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]{1,3}')
+         THEN CAST(trim(district_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS INTEGER) END AS district
   FROM recs
 )
 """

@@ -59,6 +59,48 @@ SELECT region AS "Region", count(*) AS n_records,
 FROM typed GROUP BY region
 """
 
+VEHICLES_BY_MODEL_YEAR_SQL = CURRENT_RECORDS + """
+SELECT model_year, ev_class, count(*) AS n_records, count(DISTINCT vehicle_id) AS n_vehicles
+FROM typed GROUP BY model_year, ev_class
+"""
+
+REGISTRATIONS_BY_MONTH_SQL = CURRENT_RECORDS + """
+SELECT CAST(date_trunc('month', registered_on) AS DATE) AS month, count(*) AS n_records,
+       count(DISTINCT vehicle_id) AS n_vehicles
+FROM typed GROUP BY 1
+"""
+
+TOP_TOWNS_BY_COUNT_SQL = CURRENT_RECORDS + """
+SELECT trim(town, WS) AS town, count(DISTINCT vehicle_id) AS n_vehicles
+FROM typed WHERE trim(town, WS) <> ''
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 25
+""".replace("WS", "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)")
+
+UTILITY_SPLIT_SQL = CURRENT_RECORDS + """
+SELECT utility_name AS utility, count(*) AS n_records, count(DISTINCT vehicle_id) AS n_vehicles
+FROM (SELECT vehicle_id,
+             unnest(list_distinct(list_filter(list_transform(string_split(utility, '||'), lambda p: trim(p, WS)),
+                                              lambda p: p <> ''))) AS utility_name
+      FROM typed WHERE utility IS NOT NULL)
+GROUP BY 1
+""".replace("WS", "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)")
+
+MODEL_YEAR_RANGE_TREND_SQL = CURRENT_RECORDS + """
+SELECT model_year, count(*) AS n, avg(r_int) AS avg_range, max(r_int) AS max_range
+FROM typed
+WHERE contains(ev_type, 'BEV') AND NOT contains(ev_type, 'PHEV') AND r_int > 0 AND model_year IS NOT NULL
+GROUP BY model_year
+"""
+
+PRICE_STATS_BY_MAKE_SQL = CURRENT_RECORDS + """
+SELECT make AS "Make", count(*) AS n_priced, min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price
+FROM typed WHERE make IS NOT NULL AND price > 0 GROUP BY make
+"""
+
+DISTRICT_TYPE_COUNTS_SQL = CURRENT_RECORDS + """
+SELECT district, ev_class, count(DISTINCT vehicle_id) AS n_vehicles FROM typed GROUP BY district, ev_class
+"""
+
 ELIGIBILITY_BREAKDOWN_SQL = CURRENT_RECORDS + """
 SELECT eligibility AS "Incentive_Eligibility", count(*) AS n_records, count(DISTINCT vehicle_id) AS n_vehicles
 FROM typed GROUP BY eligibility

@@ -26,6 +26,23 @@ SELECT coalesce(sum(json_array_length(body, '$.data')), 0)::BIGINT AS n_records,
 FROM scan WHERE reason IS NULL
 """
 
+HEADER_EXTRACT_SQL = CURRENT_RECORDS + """
+SELECT path AS source_file, i::INTEGER AS ordinal,
+       json_extract_string(body, '$.meta.view.columns[' || (i - 1) || '].name') AS name,
+       json_extract_string(body, '$.meta.view.columns[' || (i - 1) || '].dataTypeName') AS data_type
+FROM docs, range(1, CAST(json_array_length(body, '$.meta.view.columns') AS BIGINT) + 1) AS t(i)
+"""
+
+ROW_WIDTH_REPORT_SQL = CURRENT_RECORDS + """
+SELECT path AS source_file, json_array_length(body, '$.meta.view.columns')::INTEGER AS header_width,
+       json_array_length(r)::INTEGER AS row_width, count(*) AS n_rows
+FROM (SELECT path, body, unnest(json_extract(body, '$.data[*]')) AS r FROM docs)
+GROUP BY 1, 2, 3
+UNION ALL
+SELECT path, json_array_length(body, '$.meta.view.columns')::INTEGER, NULL, 0
+FROM docs WHERE json_array_length(body, '$.data') = 0
+"""
+
 LENIENT_INT_CAST_SQL = CURRENT_RECORDS + """
 SELECT range_text, any_value(r_int) AS range_int, count(*) AS n_records FROM typed GROUP BY range_text
 """
