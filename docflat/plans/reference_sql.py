@@ -103,3 +103,17 @@ WITH cur AS (
   FROM recs
 )
 """
+
+# One row per loadable current file with the values the dataset reports use.
+FILE_FACTS = CURRENT_RECORDS + r""", facts AS (
+  SELECT path, modified_at,
+    json_extract_string(body, '$.meta.view.id') AS view_id,
+    CAST(json_extract(body, '$.meta.view.rowsUpdatedAt') AS BIGINT) AS export_time,
+    json_extract_string(body, '$.meta.view.name') AS view_name,
+    json_extract_string(body, '$.meta.view.owner.id') AS owner_id,
+    json_extract_string(body, '$.meta.view.owner.displayName') AS owner_name,
+    json_array_length(body, '$.data')::BIGINT AS n_rows,
+    json_extract_string(body, '$.meta.view.columns[*].name') AS header
+  FROM scan WHERE reason IS NULL
+)
+"""
