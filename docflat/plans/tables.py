@@ -33,6 +33,31 @@ SELECT path AS source_file, i::INTEGER AS ordinal,
 FROM docs, range(1, CAST(json_array_length(body, '$.meta.view.columns') AS BIGINT) + 1) AS t(i)
 """
 
+# Header entries of the loadable files with their names made distinct (verbatim rule).
+_DEDUP = """, entries AS (
+  SELECT path AS source_file, i::INTEGER AS ordinal,
+         json_extract_string(body, '$.meta.view.columns[' || (i - 1) || '].name') AS source_name,
+         json_extract_string(body, '$.meta.view.columns[' || (i - 1) || '].dataTypeName') AS data_type
+  FROM docs, range(1, CAST(json_array_length(body, '$.meta.view.columns') AS BIGINT) + 1) AS t(i)
+), dedup AS (
+  SELECT *, CASE WHEN k > 1 THEN source_name || '_' || k ELSE source_name END AS column_name
+  FROM (SELECT *, row_number() OVER (PARTITION BY source_file, lower(source_name) ORDER BY ordinal)
+                  + CASE WHEN lower(source_name) IN ('source_file', 'raw_data_id') THEN 1 ELSE 0 END AS k
+        FROM entries)
+)
+"""
+
+HEADER_NAME_DEDUP_SQL = CURRENT_RECORDS + _DEDUP + """
+SELECT source_file, ordinal, source_name, column_name FROM dedup
+"""
+
+HEADER_ALIGNMENT_SQL = CURRENT_RECORDS + _DEDUP + """
+SELECT column_name, count(*) AS n_files, min(ordinal)::INTEGER AS min_ordinal,
+       coalesce(list_sort(list_distinct(list(data_type) FILTER (WHERE data_type IS NOT NULL))), []::VARCHAR[])
+         AS declared_types
+FROM dedup GROUP BY column_name
+"""
+
 ROW_WIDTH_REPORT_SQL = CURRENT_RECORDS + """
 SELECT path AS source_file, json_array_length(body, '$.meta.view.columns')::INTEGER AS header_width,
        json_array_length(r)::INTEGER AS row_width, count(*) AS n_rows
