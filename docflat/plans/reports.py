@@ -101,6 +101,17 @@ DISTRICT_TYPE_COUNTS_SQL = CURRENT_RECORDS + """
 SELECT district, ev_class, count(DISTINCT vehicle_id) AS n_vehicles FROM typed GROUP BY district, ev_class
 """
 
+RANGE_OUTLIERS_BY_MODEL_SQL = CURRENT_RECORDS + """, kept AS (
+  SELECT source_file, vehicle_id, make, model, r_int FROM typed
+  WHERE make IS NOT NULL AND model IS NOT NULL AND r_int > 0
+), med AS (
+  SELECT make, model, quantile_disc(r_int, 0.5) AS median FROM kept GROUP BY make, model
+)
+SELECT k.source_file, k.vehicle_id, k.make AS "Make", k.model AS "Model", k.r_int AS r, m.median
+FROM kept k JOIN med m ON k.make = m.make AND k.model = m.model
+WHERE k.r_int < m.median * 0.5 OR k.r_int > m.median * 1.5
+"""
+
 ELIGIBILITY_BREAKDOWN_SQL = CURRENT_RECORDS + """
 SELECT eligibility AS "Incentive_Eligibility", count(*) AS n_records, count(DISTINCT vehicle_id) AS n_vehicles
 FROM typed GROUP BY eligibility
