@@ -35,6 +35,8 @@ WITH cur AS (
   FROM scan WHERE reason IS NULL
 ), slots AS (
   SELECT path, body,
+    json_extract_string(body, '$.meta.view.id') AS view_id,
+    CAST(json_extract(body, '$.meta.view.rowsUpdatedAt') AS BIGINT) AS export_time,
     CASE WHEN clean[list_position(list_transform(clean, lambda n: lower(n)), 'vehicle_id')] = 'Vehicle_Id'
          THEN list_position(list_transform(clean, lambda n: lower(n)), 'vehicle_id') END AS p_vehicle,
     CASE WHEN clean[list_position(list_transform(clean, lambda n: lower(n)), 'make')] = 'Make'
@@ -64,11 +66,12 @@ WITH cur AS (
   FROM docs
 ), rows_ AS (
   SELECT path, p_vehicle, p_make, p_model, p_type, p_range, p_region, p_elig,
-         p_town, p_year, p_price, p_district, p_utility, p_registered,
-         unnest(json_extract(body, '$.data[*]')) AS r
+         p_town, p_year, p_price, p_district, p_utility, p_registered, view_id, export_time,
+         unnest(json_extract(body, '$.data[*]')) AS r,
+         generate_subscripts(json_extract(body, '$.data[*]'), 1) - 1 AS pos
   FROM slots
 ), recs AS (
-  SELECT path AS source_file,
+  SELECT path AS source_file, view_id, export_time, pos,
     json_extract_string(r, '$[' || (p_vehicle - 1) || ']') AS vehicle_id,
     json_extract_string(r, '$[' || (p_make - 1) || ']') AS make,
     json_extract_string(r, '$[' || (p_model - 1) || ']') AS model,
