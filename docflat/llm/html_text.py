@@ -190,7 +190,7 @@ def layout(element: Element) -> list[str]:
                 out.block(table_lines(child))
                 out.end(2)
             elif child.tag in BLOCKS:
-                gap = 2 if child.tag in SPACED else 1
+                gap = 2 if child.tag in SPACED and parent.tag != "li" else 1
                 out.end(gap)
                 walk(child)
                 out.end(gap)

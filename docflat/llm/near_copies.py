@@ -42,10 +42,8 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     lists = pc.utf8_split_whitespace(pa.array([t.lower() for t in texts], pa.large_string()))
     words = lists.flatten().dictionary_encode()
-    if not len(words):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     filled = words.dictionary.to_numpy(zero_copy_only=False)
-    hashes = pd.util.hash_array(filled, categorize=False)
+    hashes = pd.util.hash_array(filled.astype(object), categorize=False)
     hashes[filled == ""] = 0
     ends = lists.offsets.to_numpy()
     word = hashes[words.indices.to_numpy()]
@@ -62,7 +60,7 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     total, document = mix(total[whole]), document[whole]
     order = np.lexsort((total, document))
     total, document = total[order], document[order]
-    new = np.flatnonzero(np.r_[True, (total[1:] != total[:-1]) | (document[1:] != document[:-1])])
+    new = np.flatnonzero(np.r_[True, (total[1:] != total[:-1]) | (document[1:] != document[:-1])][: len(total)])
     return total[new], document[new], np.diff(np.r_[new, len(total)])
 
 
