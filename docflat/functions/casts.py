@@ -19,9 +19,8 @@ def lenient_int(c) -> Column:
     ``''`` and ``'2147483648'`` give NULL.
     """
     t = strip_ws(c)
-    # Decimal to integral casts truncate toward zero; try_cast gives NULL when a
-    # value does not fit BIGINT and then INT.
-    whole = t.try_cast("decimal(38,10)").try_cast("bigint").try_cast("int")
+    # Truncation toward zero drops the point and what follows; ".5" has no whole digits and gives 0.
+    whole = F.when(t.rlike("^[+-]?[.]"), F.lit(0)).otherwise(F.regexp_replace(t, "[.].*", "").try_cast("int"))
     return F.when(t.rlike(NUMBER_PATTERN), whole)
 
 
@@ -55,7 +54,7 @@ def short_district(c) -> Column:
     return _digits(c, r"^[0-9]{1,3}$", "int")
 
 
-_POINT = r"^POINT \((-?[0-9]+(?:[.][0-9]+)?) (-?[0-9]+(?:[.][0-9]+)?)\)$"
+_POINT = r"^POINT \((-?[0-9]+(?:[.][0-9]+)?) (-?[0-9]+(?:[.][0-9]+)?)\)\z"
 
 
 def point_coordinates(c) -> tuple[Column, Column]:
@@ -70,8 +69,8 @@ def point_coordinates(c) -> tuple[Column, Column]:
 def two_format_date(c) -> Column:
     """DATE from text that is exactly ``YYYY-MM-DD`` or ``MM/DD/YYYY`` and names a real day, else NULL."""
     t = _col(c)
-    iso = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
-    us = F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(t, "MM/dd/yyyy"))
+    iso = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(t, "yyyy-MM-dd"))
+    us = F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(t, "MM/dd/yyyy"))
     return F.coalesce(iso, us)
 
 

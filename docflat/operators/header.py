@@ -29,19 +29,28 @@ def header_names(columns: Column | None = None) -> Column:
 def dedupe_names(names: Column, reserved=RESERVED_NAMES) -> Column:
     """Suffix ``_2``, ``_3``... to names equal, ignoring case, to an earlier one or to a reserved name.
 
-    One left fold over the header: the accumulator carries the lower-cased names
-    seen so far, so each name is cleaned and lower-cased once.
+    A suffix that would give another name of the header, or one given before, is
+    passed over: ``Make, make, make_2`` gives ``Make, make_3, make_2``.  One left fold
+    over the header: the accumulator carries the lower-cased names given so far.
     """
     taken = F.array(*[F.lit(r.lower()) for r in reserved]) if reserved else F.array().cast("array<string>")
     empty = F.array().cast("array<string>")
+    every = F.transform(names, lambda n: F.lower(n))
 
     def step(acc, n):
         low = F.lower(n)
-        k = F.size(F.filter(acc.getField("seen"), lambda x: x == low)) + 1
-        k = k + F.when(F.array_contains(taken, low), 1).otherwise(0)
-        renamed = F.when(k > 1, F.concat(n, F.lit("_"), k.cast("string"))).otherwise(n)
+        used = acc.getField("seen")
+
+        def free(k):
+            name = F.concat(low, F.lit("_"), k.cast("string"))
+            return ~(F.array_contains(used, name) | F.array_contains(taken, name) | F.array_contains(every, name))
+
+        clash = F.array_contains(used, low) | F.array_contains(taken, low)
+        # One of so many suffixes is free: no more names than these can be in the way.
+        suffixes = F.sequence(F.lit(2), F.size(every) * 2 + F.lit(len(reserved) + 2))
+        renamed = F.when(clash, F.concat(n, F.lit("_"), F.get(F.filter(suffixes, free), F.lit(0)).cast("string"))).otherwise(n)
         return F.struct(
-            F.concat(acc.getField("seen"), F.array(low)).alias("seen"),
+            F.concat(used, F.array(F.lower(renamed))).alias("seen"),
             F.concat(acc.getField("out"), F.array(renamed)).alias("out"),
         )
 

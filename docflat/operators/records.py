@@ -22,16 +22,26 @@ from docflat.operators.header import record_column_names
 def discover_columns(docs: DataFrame) -> list[str]:
     """Every records-table column name over ``docs``, ordered by mean header position, then name.
 
+    Names of different documents that are equal but for case are one column, in the
+    spelling most documents use (the first in order where they tie).
+
     Only distinct names reach the driver, so the cost is one pass over the
     headers and the result is as small as the variety of headers.
     """
     names = (
         docs.select(F.posexplode(record_column_names()).alias("pos", "name"))
         .groupBy("name")
-        .agg(F.avg("pos").alias("pos"))
+        .agg(F.sum("pos").alias("pos"), F.count("pos").alias("n"))
         .collect()
     )
-    return [r["name"] for r in sorted(names, key=lambda r: (r["pos"], r["name"]))]
+    spellings: dict[str, list] = {}
+    for r in names:
+        spellings.setdefault(r["name"].lower(), []).append(r)
+    columns = [
+        (sum(r["pos"] for r in same) / sum(r["n"] for r in same), min(same, key=lambda r: (-r["n"], r["name"]))["name"])
+        for same in spellings.values()
+    ]
+    return [name for _, name in sorted(columns)]
 
 
 def records(
@@ -52,12 +62,12 @@ def records(
     named = docs.select(
         F.col("path").alias("source_file"),
         *extra,
-        record_column_names().alias("_names"),
+        F.transform(record_column_names(), lambda n: F.lower(n)).alias("_names"),
         F.size(F.col("doc.meta.view.columns")).alias("_width"),
         F.col("doc.data").alias("_data"),
     )
     # Positions are found once per document, before its rows are exploded.
-    slots = [F.array_position("_names", F.lit(c)).cast("int").alias(f"_slot{i}") for i, c in enumerate(columns)]
+    slots = [F.array_position("_names", F.lit(c.lower())).cast("int").alias(f"_slot{i}") for i, c in enumerate(columns)]
     keep = ["source_file", *doc_columns.keys()]
     per_doc = named.select(*keep, *slots, "_width", "_data")
     carried = [*keep, *[f"_slot{i}" for i in range(len(columns))], "_width"]
@@ -80,8 +90,3 @@ def records_table(docs: DataFrame, load_id: str, columns: Sequence[str] | None =
     """The full records table: ``source_file``, one column per header name over all documents, ``raw_data_id``."""
     cols = list(columns) if columns is not None else discover_columns(docs)
     return records(docs, cols).withColumn("raw_data_id", F.lit(load_id))
-
-
-def cell_map(names: Column, row: Column) -> Column:
-    """A row as a map from its document's column names to its cells."""
-    return F.map_from_arrays(names, row)

@@ -16,10 +16,13 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_vehicles_by_make(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct vehicle ids per make, from one HyperLogLog sketch per make."""
+    """Estimated distinct vehicle ids per make, from one HyperLogLog sketch per make.
+
+    Sketches pass over empty texts, so every id gets a first character.
+    """
     recs = loaded_records(spark, folder, [VEHICLE_ID, MAKE])
     return recs.groupBy(MAKE).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(VEHICLE_ID, HLL_LG_K)).alias("approx_vehicles")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), VEHICLE_ID), HLL_LG_K)).alias("approx_vehicles")
     )
 
 

@@ -39,7 +39,8 @@ def temp_view_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def corrupt_document_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Current landed documents that parsed without error, with their dataset id."""
-    parsed = current_documents(spark, folder).where(F.col("doc").isNotNull()).select("path", "doc.*")
+    syntax = F.col("reason").isNull() | ~F.col("reason").isin("empty", "not_json")
+    parsed = current_documents(spark, folder).where(F.col("doc").isNotNull() & syntax).select("path", "doc.*")
     return drop_corrupt(parsed).select("path", F.col("meta.view.id").alias("view_id"))
 
 

@@ -72,7 +72,12 @@ DOCUMENT_SCHEMA = T.StructType(
 # Accepts any well-formed JSON object; used only to tell bad syntax from bad shape.
 _SYNTAX_SCHEMA = T.StructType([T.StructField("data", T.StringType()), T.StructField(CORRUPT, T.StringType())])
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def view(field: str | None = None, doc: str = "doc") -> Column:
@@ -91,10 +96,10 @@ def _reason(body: Column, doc: Column) -> Column:
     # Only when both are empty is a second, shape-free parse needed.
     ambiguous = corrupt & meta.isNull() & data.isNull()
     syntax_bad = ambiguous & F.from_json(body, _SYNTAX_SCHEMA, _PARSE_OPTIONS).getField(CORRUPT).isNotNull()
-    # The parser stops after the first value; one JSON object must also be the
-    # last thing in the body, so it ends with '}' (text after it is not one object).
-    trailing = ~body.rlike(r"\}[ \t\n\r]*$")
-    syntax_bad = syntax_bad | trailing
+    # The parser stops after the first value, so the body is also read as the only
+    # element of an array: a second value or other text after the object shows there.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    syntax_bad = syntax_bad | ~F.coalesce(alone, F.lit(False))
     rows_bad = data.isNull() | F.exists(data, lambda r: r.isNull())
     columns = meta.getField("view").getField("columns")
     header_bad = columns.isNull() | F.exists(columns, lambda c: c.isNull() | c.getField("name").isNull())

@@ -37,10 +37,11 @@ def current_files(files: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_
     """Latest delivery of every path; identical repeated rows count once.
 
     The winning row of each path is chosen from the key columns alone (path,
-    time and row identity are read, bodies are not), then the listing is
-    semi-joined to the winners.  The winners are broadcast when their count is
-    within ``max_broadcast_rows``; otherwise the semi-join shuffles.  A listing
-    without row identity falls back to a per-path aggregation.
+    time and row identity are read, bodies are not).  The rows that lost, which
+    are the repeated deliveries only, are then taken out by broadcast anti-joins
+    over at most about ``max_broadcast_rows`` rows each, so bodies are never
+    shuffled however many files there are.  A listing without row identity falls
+    back to a per-path aggregation.
     """
     if ROW_FILE in files.columns and ROW_INDEX in files.columns:
         winners = (
@@ -48,9 +49,12 @@ def current_files(files: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_
             .agg(F.max(F.struct("modified_at", ROW_FILE, ROW_INDEX)).alias("w"))
             .select(F.col("w").getField(ROW_FILE).alias(ROW_FILE), F.col("w").getField(ROW_INDEX).alias(ROW_INDEX))
         )
-        n = winners.count()
-        side = F.broadcast(winners) if n <= max_broadcast_rows else winners
-        return files.join(side, [ROW_FILE, ROW_INDEX], "left_semi")
+        lost = files.select(ROW_FILE, ROW_INDEX).join(winners, [ROW_FILE, ROW_INDEX], "left_anti")
+        parts = -(-lost.count() // max_broadcast_rows)
+        for part in range(parts):
+            some = lost.where(F.pmod(F.xxhash64(ROW_FILE, ROW_INDEX), F.lit(parts)) == part)
+            files = files.join(F.broadcast(some), [ROW_FILE, ROW_INDEX], "left_anti")
+        return files
     cols = [c for c in files.columns if c != "path"]
     latest = files.groupBy("path").agg(F.max_by(F.struct(*cols), F.col("modified_at")).alias("w"))
     return latest.select("path", *[F.col("w").getField(c).alias(c) for c in cols])

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,3 +37,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/docflat/{name}/{uuid.uuid4().hex}"
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None, merge: bool = False) -> DataFrame | None:
+    """A Parquet table, or None when nothing has been written there yet.  Any other failure to read is raised."""
+    reader = spark.read.option("mergeSchema", str(merge).lower())
+    if schema:
+        reader = reader.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -66,12 +66,15 @@ def cell_text(v):
 
 
 def dedupe(names, reserved=("source_file", "raw_data_id")):
-    seen = collections.Counter(r.lower() for r in reserved)
+    used = {r.lower() for r in reserved}
+    every = {n.lower() for n in names}
     out = []
     for n in names:
-        seen[n.lower()] += 1
-        k = seen[n.lower()]
-        out.append(n if k == 1 else f"{n}_{k}")
+        name, k = n, 2
+        while name.lower() in used or (name != n and name.lower() in every):
+            name, k = f"{n}_{k}", k + 1
+        used.add(name.lower())
+        out.append(name)
     return out
 
 

@@ -32,7 +32,7 @@ def test_full_refresh_replaces_rows_and_columns(spark):
     assert spark.table(f"{p}view").count() == 1
 
 
-def test_failed_load_keeps_previous_tables(spark):
+def test_failed_load_keeps_previous_tables(spark, monkeypatch):
     p = prefix()
     good = write_listing([("/l/a.json", 1, document("f-2", [["1", "M", "X", "Battery (BEV)", "1"]]))])
     jobs.ingest(spark, current_files(listing(spark, good)), "ok-load", p)
@@ -40,9 +40,10 @@ def test_failed_load_keeps_previous_tables(spark):
     with pytest.raises(jobs.NoLoadableFiles):
         jobs.ingest(spark, current_files(listing(spark, bad)), "bad-load", p)
     assert rows(spark.table(f"{p}records").select("raw_data_id").distinct()) == [("ok-load",)]
-    # A write that fails part-way: the records generation name is already taken.
-    spark.range(1).write.format("parquet").saveAsTable(f"{p}records__second")
-    with pytest.raises(Exception):
+    # The first table is written, then the records fail while they are written.
+    failing = F.raise_error(F.lit("made up: the write breaks off")).cast("string")
+    monkeypatch.setattr(jobs, "build_records_table", lambda docs, load_id: docs.select(failing.alias("x")))
+    with pytest.raises(Exception, match="breaks off"):
         jobs.ingest(spark, current_files(listing(spark, good)), "second", p)
     assert rows(spark.table(f"{p}records").select("raw_data_id").distinct()) == [("ok-load",)]
     assert rows(spark.table(f"{p}view").select("raw_data_id").distinct()) == [("ok-load",)]
