@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from docflat.storage import fresh_dir
 
-#: Characters of text that one Python step works on at a time; a longer text is a slice of its own.
-SLICE_CHARS = 16_000_000
+#: Bytes of text that one Python step works on at a time; a longer text is a slice of its own.
+SLICE_CHARS = 12_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,21 +25,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spans(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Where to cut a list of texts so that each part stays below ``SLICE_CHARS``."""
+def spans(lengths: list[int], most: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+    """Where to cut a list of texts, given their lengths, so that each part stays below ``most``."""
     begin = size = 0
-    for end, t in enumerate(texts):
-        if size and size + len(t) > SLICE_CHARS:
+    for end, n in enumerate(lengths):
+        if size and size + n > most:
             yield begin, end
             begin, size = end, 0
-        size += len(t)
-    if begin < len(texts):
-        yield begin, len(texts)
+        size += n
+    if begin < len(lengths):
+        yield begin, len(lengths)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Record batches cut by the size of their texts, with those texts; null becomes empty."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(text).to_pylist()]
-        for a, b in spans(texts):
-            yield batch.slice(a, b - a), texts[a:b]
+        column = batch.column(text)
+        for a, b in spans(pc.fill_null(pc.binary_length(column), 0).to_pylist(), most):
+            yield batch.slice(a, b - a), [t or "" for t in column.slice(a, b - a).to_pylist()]

@@ -36,13 +36,15 @@ TRIPLE = re.compile(r"([^\W\d_])\1\1")
 APART = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
 #: Lengths of word beginnings that count as features of their own.
 STEMS = (4, 5, 6)
+#: Text whose distinct words and features a task holds at a time.
+SLICE = 3_000_000
 #: Labelled documents to learn from, at most.
 SAMPLE = 20_000
 
 
 def count_letters(docs: DataFrame, text: str = "text") -> np.ndarray:
     """How often each three codes follow each other in all texts."""
-    table = np.zeros(0x110000, dtype=np.int64)
+    table = np.zeros(0x110000, dtype=np.int32)
     for i in range(0x110000):
         if chr(i).isalpha():
             table[i] = CODE.get(chr(i), CODES - 1)
@@ -168,7 +170,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: str = "
     rows = stored(docs.select(key, text).join(F.broadcast(chosen), key).select(text, "toxic", "fold"), "labelled").repartition(text)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches, text):
+        for batch, texts in slices(batches, text, SLICE):
             words, token, document = restorer.tokens(texts)
             kind = batch.column("toxic").to_numpy() + 2 * batch.column("fold").to_numpy(zero_copy_only=False).astype(int)
             names = pa.array([f for some in words for w in some for f in features(w)], pa.string()).dictionary_encode()
@@ -192,7 +194,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: str = "
     first = lexicon_of(found["t0"].to_numpy(), found["c0"].to_numpy(), names, rate)
 
     def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches, text):
+        for batch, texts in slices(batches, text, SLICE):
             x = strongest(restorer, first, texts)
             yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), batch.column("toxic")], ["a", "b", "toxic"])
 
@@ -210,6 +212,6 @@ def scorer(spark: SparkSession, model: Model) -> Callable[[Column], Column]:
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         filled = [t or "" for t in texts]
-        return pd.Series(np.concatenate([shared.value.score(filled[a:b]) for a, b in spans(filled)] or [np.zeros(0)]))
+        return pd.Series(np.concatenate([shared.value.score(filled[a:b]) for a, b in spans([*map(len, filled)], SLICE)] or [np.zeros(0)]))
 
     return score

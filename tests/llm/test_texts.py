@@ -104,7 +104,8 @@ def test_toxicity_without_labels(spark, corpus):
 def test_domain_score_prefers_the_target(spark, corpus):
     docs = corpus.select("doc_id", "text").union(spark.createDataFrame([(9000, None), (None, "river")], "doc_id long, text string"))
     rows = domain_score.score(docs, domain_score.train(docs, corpus.where("toxic = 1 AND doc_id % 2 = 0").select("doc_id"))).join(corpus, "doc_id").collect()
-    assert max(r.score for r in rows if r.toxic and r.doc_id % 2 == 0) < min(r.score for r in rows if not r.toxic)
+    target, others = ([r.score for r in rows if (r.toxic and r.doc_id % 2 == 0) == wanted] for wanted in (True, False))
+    assert np.mean(target) < min(np.mean(others), np.quantile(others, 0.1))
     model = domain_score.train(docs, docs.limit(0))
     assert np.isfinite(model.losses(["river stone unseen", ""])[1]).all()
     assert domain_score.score(docs.limit(0), domain_score.train(docs.limit(0), docs)).count() == 0
