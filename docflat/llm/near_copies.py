@@ -26,6 +26,8 @@ from docflat.llm.tables import slices, stored
 WORDS = 5
 #: A pair at a similarity of 0.8 agrees in at least one band with a probability of 0.998.
 BANDS, ROWS = 21, 6
+#: Texts that are cut into shingles together.
+STEP = 2000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -38,7 +40,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of lower-case words, their document and how often they occur there, by document.
 
-    A text of fewer than five words is one shingle; a text without words has none.
+    A text of fewer than five words is one shingle; a text without words has none. Takes
+    fewer than 2**20 texts at a time.
     """
     lists = pc.utf8_split_whitespace(pa.array([t.lower() for t in texts], pa.large_string()))
     words = lists.flatten().dictionary_encode()
@@ -57,11 +60,9 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     start = np.cumsum(n) - n
     place = np.arange(len(word)) - start[document]
     whole = place < np.maximum(n - WORDS + 1, 1)[document]
-    total, document = mix(total[whole]), document[whole]
-    order = np.lexsort((total, document))
-    total, document = total[order], document[order]
-    new = np.flatnonzero(np.r_[True, (total[1:] != total[:-1]) | (document[1:] != document[:-1])][: len(total)])
-    return total[new], document[new], np.diff(np.r_[new, len(total)])
+    # One sorted number holds the document and 44 bits of the shingle's hash.
+    number, n = np.unique((document[whole].astype(np.uint64) << np.uint64(44)) | (mix(total[whole]) >> np.uint64(20)), return_counts=True)
+    return mix(number & np.uint64((1 << 44) - 1)), (number >> np.uint64(44)).astype(np.int64), n
 
 
 def signatures(shingle: np.ndarray, document: np.ndarray, weight: np.ndarray, n: int, size: int) -> np.ndarray:
@@ -87,8 +88,8 @@ def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, text):
-            for a in range(0, len(texts), 2000):
-                some = texts[a : a + 2000]
+            for a in range(0, len(texts), STEP):
+                some = texts[a : a + STEP]
                 shingle, document, weight = shingles(some)
                 has, document = np.unique(document, return_inverse=True)
                 signed = signatures(shingle, document, weight, len(has), BANDS * ROWS).reshape(len(has), BANDS, ROWS)
@@ -109,9 +110,11 @@ def shingle_sets(docs: DataFrame, text: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, text):
-            shingle, document, _ = shingles(texts)
-            ends = np.r_[0, np.cumsum(np.bincount(document, minlength=len(texts)))].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array((shingle >> np.uint64(32)).astype(np.uint32).view(np.int32)))], ["id", "shingles"])
+            for a in range(0, len(texts), STEP):
+                some = texts[a : a + STEP]
+                shingle, document, _ = shingles(some)
+                ends = np.r_[0, np.cumsum(np.bincount(document, minlength=len(some)))].astype(np.int32)
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, len(some)), pa.ListArray.from_arrays(pa.array(ends), pa.array((shingle >> np.uint64(32)).astype(np.uint32).view(np.int32)))], ["id", "shingles"])
 
     return docs.mapInArrow(run, "id long, shingles array<int>")
 
