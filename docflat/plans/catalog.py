@@ -2,6 +2,7 @@
 
 ``<folder>/landed_files.parquet`` and ``<folder>/archived_files.parquet`` are
 listings of the landing and archive folders (path, modified_at, length, body);
+``<folder>/catalog_files.parquet`` lists exports that follow approvals over time;
 ``<folder>/publish_targets.parquet`` maps loaded tables to warehouse targets.
 """
 
@@ -17,7 +18,7 @@ from docflat.operators.records import records
 from docflat.sources.documents import parse_documents, valid_documents, view
 from docflat.sources.listing import current_files, read_listing
 
-LANDED, ARCHIVED, TARGETS = "landed_files", "archived_files", "publish_targets"
+LANDED, ARCHIVED, CATALOG, TARGETS = "landed_files", "archived_files", "catalog_files", "publish_targets"
 
 # Record columns the registry reports read, by their records-table names.
 VEHICLE_ID, MAKE, MODEL = "Vehicle_Id", "Make", "Model"
@@ -63,6 +64,19 @@ def loaded_records(
     return records(loaded_documents(spark, folder), columns, doc_columns=doc_columns, position=position, row=row)
 
 
+def report_records(spark: SparkSession, folder: str | None, columns, table: str | None = None) -> DataFrame:
+    """The named record columns from the stored records table ``table``, else from the folder's files.
+
+    A column that no loaded file had is NULL, as it is when the files are read.
+    """
+    if table is None:
+        return loaded_records(spark, folder, columns)
+    stored = spark.table(table)
+    present = {c.lower() for c in stored.columns}
+    cells = [(F.col(c) if c.lower() in present else F.lit(None).cast("string")).alias(c) for c in columns]
+    return stored.select("source_file", *cells)
+
+
 def new_load_id() -> str:
     """A load id unique across loads, also two in the same second: epoch seconds and a random suffix."""
     return f"{int(time.time())}-{uuid.uuid4().hex[:12]}"

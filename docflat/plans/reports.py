@@ -5,6 +5,9 @@ listing, keep the latest delivery of each path, parse, explode the rows, then
 aggregate.  Aggregations run partial (map-side) first, so a make or region
 holding a large share of the records never lands whole in one task; distinct
 counts are split on the pair (group, vehicle id) first.
+
+Given ``table``, the name of a stored records table, a report reads that table's columns
+instead and parses no file; ``folder`` may then be None.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from docflat.functions.casts import (
 )
 from docflat.functions.text import ev_class, strip_ws
 from docflat.operators.analytics import rank_by_count, rank_by_mean, top_k
-from docflat.plans.catalog import EV_TYPE, MAKE, MODEL, MODEL_YEAR, RANGE, VEHICLE_ID, loaded_records
+from docflat.plans.catalog import EV_TYPE, MAKE, MODEL, MODEL_YEAR, RANGE, VEHICLE_ID, report_records
 from docflat.plans.reference_sql import CURRENT_RECORDS
 
 TOP_MAKES_BY_RANGE_SQL = CURRENT_RECORDS + """
@@ -125,21 +128,21 @@ def _vehicles(alias: str = "n_vehicles"):
     return F.countDistinct(VEHICLE_ID).alias(alias)
 
 
-def top_makes_by_range(spark: SparkSession, folder: str) -> DataFrame:
+def top_makes_by_range(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """The 25 makes with the highest mean electric range, with their record counts."""
-    recs = loaded_records(spark, folder, [MAKE, RANGE])
+    recs = report_records(spark, folder, [MAKE, RANGE], table)
     return rank_by_mean(recs, [MAKE], lenient_int(RANGE), k=25, count_name="count", mean_name="Avg_Electric_Range")
 
 
-def top_plugin_models(spark: SparkSession, folder: str) -> DataFrame:
+def top_plugin_models(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """The 25 make and model pairs with the most plug-in hybrid (PHEV) records."""
-    recs = loaded_records(spark, folder, [MAKE, MODEL, EV_TYPE])
+    recs = report_records(spark, folder, [MAKE, MODEL, EV_TYPE], table)
     return rank_by_count(recs.select(MAKE, MODEL, EV_TYPE), [MAKE, MODEL], where=F.col(EV_TYPE).contains("PHEV"), k=25)
 
 
-def makes_by_count(spark: SparkSession, folder: str) -> DataFrame:
+def makes_by_count(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """Per make as written: records, distinct vehicles and plug-in hybrid records."""
-    recs = loaded_records(spark, folder, [VEHICLE_ID, MAKE, EV_TYPE])
+    recs = report_records(spark, folder, [VEHICLE_ID, MAKE, EV_TYPE], table)
     return recs.groupBy(MAKE).agg(
         _rows().alias("n_records"),
         _vehicles(),
@@ -147,9 +150,9 @@ def makes_by_count(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def range_stats_by_make_model(spark: SparkSession, folder: str) -> DataFrame:
+def range_stats_by_make_model(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """Electric range count, minimum, maximum and mean per make and model with a known range."""
-    recs = loaded_records(spark, folder, [MAKE, MODEL, RANGE]).select(MAKE, MODEL, lenient_int(RANGE).alias("r"))
+    recs = report_records(spark, folder, [MAKE, MODEL, RANGE], table).select(MAKE, MODEL, lenient_int(RANGE).alias("r"))
     kept = recs.where(F.col(MAKE).isNotNull() & (F.col("r") > 0))
     return kept.groupBy(MAKE, MODEL).agg(
         _rows().alias("n"),
@@ -159,9 +162,9 @@ def range_stats_by_make_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def phev_share_by_region(spark: SparkSession, folder: str) -> DataFrame:
+def phev_share_by_region(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """Per region: records, plug-in hybrids, battery-electrics and the plug-in share."""
-    recs = loaded_records(spark, folder, ["Region", EV_TYPE])
+    recs = report_records(spark, folder, ["Region", EV_TYPE], table)
     grouped = recs.groupBy("Region").agg(
         _rows().alias("n_records"),
         F.count(F.when(F.col(EV_TYPE).contains("PHEV"), 1)).alias("n_phev"),
@@ -170,36 +173,36 @@ def phev_share_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.withColumn("phev_share", F.col("n_phev").cast("double") / F.col("n_records"))
 
 
-def vehicles_by_model_year(spark: SparkSession, folder: str) -> DataFrame:
+def vehicles_by_model_year(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """Records and distinct vehicles per model year and vehicle class (PHEV, BEV or unknown)."""
-    recs = loaded_records(spark, folder, [VEHICLE_ID, MODEL_YEAR, EV_TYPE])
+    recs = report_records(spark, folder, [VEHICLE_ID, MODEL_YEAR, EV_TYPE], table)
     keyed = recs.select(VEHICLE_ID, four_digit_year(MODEL_YEAR).alias("model_year"), ev_class(EV_TYPE).alias("ev_class"))
     return keyed.groupBy("model_year", "ev_class").agg(_rows().alias("n_records"), _vehicles())
 
 
-def registrations_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def registrations_by_month(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """Monthly registrations from Registered On, read as YYYY-MM-DD or MM/DD/YYYY."""
-    recs = loaded_records(spark, folder, [VEHICLE_ID, "Registered_On"])
+    recs = report_records(spark, folder, [VEHICLE_ID, "Registered_On"], table)
     keyed = recs.select(VEHICLE_ID, F.trunc(two_format_date("Registered_On"), "month").alias("month"))
     return keyed.groupBy("month").agg(_rows().alias("n_records"), _vehicles())
 
 
-def eligibility_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def eligibility_breakdown(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """Records and distinct vehicles per incentive eligibility statement as written."""
-    recs = loaded_records(spark, folder, [VEHICLE_ID, "Incentive_Eligibility"])
+    recs = report_records(spark, folder, [VEHICLE_ID, "Incentive_Eligibility"], table)
     return recs.groupBy("Incentive_Eligibility").agg(_rows().alias("n_records"), _vehicles())
 
 
-def top_towns_by_count(spark: SparkSession, folder: str) -> DataFrame:
+def top_towns_by_count(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """The 25 towns (trimmed) with the most distinct registered vehicles."""
-    recs = loaded_records(spark, folder, [VEHICLE_ID, "Town"]).select(VEHICLE_ID, strip_ws("Town").alias("town"))
+    recs = report_records(spark, folder, [VEHICLE_ID, "Town"], table).select(VEHICLE_ID, strip_ws("Town").alias("town"))
     grouped = recs.where(F.col("town") != "").groupBy("town").agg(_vehicles())
     return top_k(grouped, [F.col("n_vehicles").desc(), F.col("town").asc()], 25)
 
 
-def make_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+def make_name_variants(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """Makes written in several ways that differ only by case or surrounding white space."""
-    recs = loaded_records(spark, folder, [MAKE]).where(F.col(MAKE).isNotNull())
+    recs = report_records(spark, folder, [MAKE], table).where(F.col(MAKE).isNotNull())
     spellings = recs.groupBy(F.upper(strip_ws(MAKE)).alias("make_key"), MAKE).agg(_rows().alias("n"))
     keyed = spellings.groupBy("make_key").agg(
         F.array_sort(F.collect_list(MAKE)).alias("variants"),
@@ -209,9 +212,9 @@ def make_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.where(F.col("n_spellings") > 1).select("make_key", "variants", "n_records")
 
 
-def utility_split(spark: SparkSession, folder: str) -> DataFrame:
+def utility_split(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """Records and distinct vehicles per electric utility; one record may name several, joined by '||'."""
-    recs = loaded_records(spark, folder, [VEHICLE_ID, "Utility"])
+    recs = report_records(spark, folder, [VEHICLE_ID, "Utility"], table)
     parts = F.array_distinct(
         F.filter(F.transform(F.split(F.col("Utility"), r"\|\|"), lambda p: strip_ws(p)), lambda p: p != "")
     )
@@ -219,9 +222,9 @@ def utility_split(spark: SparkSession, folder: str) -> DataFrame:
     return exploded.groupBy("utility").agg(_rows().alias("n_records"), _vehicles())
 
 
-def model_year_range_trend(spark: SparkSession, folder: str) -> DataFrame:
+def model_year_range_trend(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """Mean and largest electric range of battery-electric vehicles per model year."""
-    recs = loaded_records(spark, folder, [MODEL_YEAR, EV_TYPE, RANGE])
+    recs = report_records(spark, folder, [MODEL_YEAR, EV_TYPE, RANGE], table)
     typed = recs.select(
         four_digit_year(MODEL_YEAR).alias("model_year"),
         lenient_int(RANGE).alias("r"),
@@ -231,9 +234,9 @@ def model_year_range_trend(spark: SparkSession, folder: str) -> DataFrame:
     return kept.groupBy("model_year").agg(_rows().alias("n"), F.avg("r").alias("avg_range"), F.max("r").alias("max_range"))
 
 
-def price_stats_by_make(spark: SparkSession, folder: str) -> DataFrame:
+def price_stats_by_make(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """Base price count, minimum, maximum and mean per make over records with a published price."""
-    recs = loaded_records(spark, folder, [MAKE, "Base_Price"]).select(MAKE, digits_long("Base_Price").alias("price"))
+    recs = report_records(spark, folder, [MAKE, "Base_Price"], table).select(MAKE, digits_long("Base_Price").alias("price"))
     kept = recs.where(F.col(MAKE).isNotNull() & (F.col("price") > 0))
     return kept.groupBy(MAKE).agg(
         _rows().alias("n_priced"),
@@ -243,17 +246,17 @@ def price_stats_by_make(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def district_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+def district_type_counts(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """Distinct vehicles per district number and vehicle class."""
-    recs = loaded_records(spark, folder, [VEHICLE_ID, "District", EV_TYPE])
+    recs = report_records(spark, folder, [VEHICLE_ID, "District", EV_TYPE], table)
     keyed = recs.select(VEHICLE_ID, short_district("District").alias("district"), ev_class(EV_TYPE).alias("ev_class"))
     return keyed.groupBy("district", "ev_class").agg(_vehicles())
 
 
-def typed_records(spark: SparkSession, folder: str) -> DataFrame:
+def typed_records(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """Every record with its text cells converted to typed values (NULL where a text has the wrong form)."""
     cols = [VEHICLE_ID, MODEL_YEAR, RANGE, "Base_Price", "District", "Vehicle_Location", "Registered_On", MAKE, MODEL, EV_TYPE]
-    recs = loaded_records(spark, folder, cols)
+    recs = report_records(spark, folder, cols, table)
     lon, lat = point_coordinates("Vehicle_Location")
     return recs.select(
         "source_file",
@@ -271,13 +274,13 @@ def typed_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def range_outliers_by_model(spark: SparkSession, folder: str) -> DataFrame:
+def range_outliers_by_model(spark: SparkSession, folder: str | None, table: str | None = None) -> DataFrame:
     """Records whose range is below half or above one and a half times their make and model's median.
 
     The median is the lower middle value (``percentile_disc(0.5)``), computed as
     a mergeable per-group value-count aggregate, then joined back to the records.
     """
-    recs = loaded_records(spark, folder, [VEHICLE_ID, MAKE, MODEL, RANGE]).select(
+    recs = report_records(spark, folder, [VEHICLE_ID, MAKE, MODEL, RANGE], table).select(
         "source_file", F.col(VEHICLE_ID).alias("vehicle_id"), MAKE, MODEL, lenient_int(RANGE).alias("r")
     )
     kept = recs.where(F.col(MAKE).isNotNull() & F.col(MODEL).isNotNull() & (F.col("r") > 0))

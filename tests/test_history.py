@@ -1,6 +1,7 @@
 """Vehicle history, sketches and learned fill-ins against the plain-Python model."""
 
 import collections
+import datetime as dt
 import math
 
 import pytest
@@ -44,6 +45,34 @@ def test_latest_vehicle_state(spark, case):
     assert_same(rows(history.latest_vehicle_state(spark, folder)), expected)
 
 
+STATE = ["Make", "Model", "Model_Year", "Electric_Vehicle_Type", "Electric_Range"]
+
+
+def test_vehicle_snapshot_at(spark, case):
+    folder, recs = case
+    cut = int(dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc).timestamp())
+    early = [r for r in recs if r["_view"].get("rowsUpdatedAt") is not None and r["_view"]["rowsUpdatedAt"] <= cut]
+    expected = [(k, r["_view"].get("id"), ts(e), p, *[r.get(c) for c in STATE]) for k, (e, p, i, r) in latest_state(early).items()]
+    assert expected
+    assert_same(rows(history.vehicle_snapshot_at(spark, folder)), expected)
+
+
+def test_vehicle_history(spark, case):
+    folder, recs = case
+    per = collections.defaultdict(dict)
+    for k, e, p, i, r in sorted((x for x in keyed(recs) if x[1] is not None), key=lambda x: x[:4]):
+        per[k][e] = tuple(r.get(c) for c in STATE)
+    expected = []
+    for k, by_time in per.items():
+        versions = []
+        for e, said in by_time.items():
+            if not versions or versions[-1][1] != said:
+                versions.append((e, said))
+        ends = [ts(e) for e, _ in versions[1:]] + [None]
+        expected += [(k, n, ts(e), end, *said) for n, ((e, said), end) in enumerate(zip(versions, ends), 1)]
+    assert_same(rows(history.vehicle_history(spark, folder)), expected)
+
+
 def test_vehicle_change_log(spark, case):
     folder, recs = case
     per = collections.defaultdict(list)

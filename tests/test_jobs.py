@@ -6,9 +6,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from compare import rows
+from compare import assert_same, rows
 from conftest import data_dir
-from docflat.plans import jobs, publish, sinks
+from docflat.plans import jobs, publish, reports, sinks
 from docflat.plans.catalog import listing
 from docflat.sources.listing import LISTING_SCHEMA, current_files
 from docflat.streaming import LandingStream, QuarantineSink, RecordsSink, listing_stream
@@ -246,3 +246,17 @@ def test_real_folder_listing(spark, scratch_dir):
     assert docs["a.json"] is True
     # Spark's binary-file source does not return empty files.
     assert "empty.json" not in docs and "empty.json" not in listed
+
+
+def test_reports_read_a_stored_table_as_they_read_the_files(spark):
+    folder = data_dir("odd")
+    table = jobs.load(spark, current_files(listing(spark, folder)), prefix=(p := prefix()))[f"{p}records"]
+    for report in (
+        reports.top_makes_by_range, reports.top_plugin_models, reports.makes_by_count, reports.utility_split,
+        reports.typed_records, reports.range_outliers_by_model,
+    ):
+        assert_same(rows(report(spark, None, table)), rows(report(spark, folder)))
+    found = rows(jobs.insight_reports(spark, None, table))
+    makes = [("makes_by_range", n, r[0], None, r[1], r[2]) for n, r in enumerate(rows(reports.top_makes_by_range(spark, folder)), 1)]
+    models = [("plugin_models", n, *r, None) for n, r in enumerate(rows(reports.top_plugin_models(spark, folder)), 1)]
+    assert_same(found, makes + models)
