@@ -167,7 +167,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: str = "
     known = labels.where(f"{label} IS NOT NULL AND {key} IS NOT NULL").groupBy(key).agg(F.max(label).cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64(key), key).limit(sample).withColumn("fold", F.expr(f"pmod(xxhash64({key}, 1), 4) = 0"))
     # The sample's keys are no more than its documented size.
-    rows = stored(docs.select(key, text).join(F.broadcast(chosen), key).select(text, "toxic", "fold"), "labelled").repartition(text)
+    rows = stored(docs.select(key, text).join(F.broadcast(chosen), key).select(key, text, "toxic", "fold"), "labelled").repartition(key)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, text, SLICE):
