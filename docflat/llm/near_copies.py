@@ -26,6 +26,8 @@ from docflat.llm.tables import slices, stored
 WORDS = 5
 #: A pair at a similarity of 0.8 agrees in at least one band with a probability of 0.998.
 BANDS, ROWS = 21, 6
+#: Passes that link most copies by few comparisons, before all that is left in the buckets is compared.
+PASSES = 2
 #: Texts that are cut into shingles together.
 STEP = 2000
 
@@ -136,26 +138,31 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", t
     whole = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias(text))
     sets = stored(shingle_sets(whole.join(buckets.select("id").distinct(), "id", "left_semi"), text), "shingles")
     copies = comparable.join(texts.where("n > 1"), "digest").select(F.col("id").alias("a"), F.col("first").alias("b")).where("a <> b").distinct()
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+        shared = F.size(F.array_intersect("x", "y"))
+        return stored(both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b").distinct(), "pairs")
+
     links = None
     labels = buckets.select("id").distinct().select("id", F.col("id").alias("component_id"))
-    turn = 0
-    while True:
+    for turn in range(PASSES):
         # Of each group that has documents in a bucket one is compared with one of the first group there.
-        grouped = buckets.join(labels, "id")
         order = F.struct((F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("order"), "id")
-        one = stored(grouped.groupBy("band", "component_id").agg(F.min(order).getField("id").alias("id")), "bucket-groups")
+        one = stored(buckets.join(labels, "id").groupBy("band", "component_id").agg(F.min(order).getField("id").alias("id")), "bucket-groups")
         lead = one.groupBy("band").agg(F.min(F.struct("component_id", "id")).alias("lead"), F.count("*").alias("n")).where("n > 1").select("band", "lead.*").withColumnsRenamed({"component_id": "lead_component", "id": "lead"})
-        pairs = one.join(stored(lead, "leads"), "band").where("component_id <> lead_component").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
-        both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-        shared = F.size(F.array_intersect("x", "y"))
-        found = stored(both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b").distinct(), "pairs")
-        if found.isEmpty():
-            break
+        found = alike(one.join(lead, "band").where("component_id <> lead_component").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct())
         links = found if links is None else links.union(found)
         reached = components(links)
-        labels = buckets.select("id").distinct().join(reached, "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id"))
-        labels, turn = stored(labels, "groups"), turn + 1
-    reached = components(copies if links is None else links.union(copies))
+        labels = stored(buckets.select("id").distinct().join(reached, "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id")), "groups")
+    # What still meets in a bucket from different groups is compared pair by pair, unless the sizes alone rule the pair out.
+    grouped = buckets.join(labels, "id").join(sets.select("id", F.size("shingles").alias("size")), "id")
+    mixed = grouped.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high").select("band")
+    apart = stored(grouped.join(mixed, "band"), "apart")
+    a, b = (apart.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component_id", "size"))) for side in "ab")
+    near = F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")
+    rest = alike(stored(a.join(b, "band").where("component_id_a < component_id_b").where(near).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), "left-pairs"))
+    reached = components(links.union(rest).union(copies))
     out = sketches.select("id").join(reached, "id", "left")
     component = F.coalesce("component_id", "id")
     return out.select(F.col("id").alias(key), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))

@@ -35,6 +35,22 @@ def test_groups_are_those_of_a_comparison_of_all_pairs(spark, rows):
     assert stay.where("doc_id IS NULL").count() == 1
 
 
+def test_edited_copies_of_one_text_group_as_in_a_comparison_of_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    # Variants made up for the test: most pairs lie just below the wanted similarity, some above.
+    base = np.array([f"w{k}" for k in range(400)], dtype=object)
+    variants = []
+    for i in range(300):
+        words = base.copy()
+        at = rng.choice(400, rng.integers(4, 9), replace=False)
+        words[at] = [f"v{i}x{k}" for k in at]
+        variants.append(" ".join(words))
+    sets = [{*shingles([t])[0].tolist()} for t in variants]
+    linked = np.array([[len(x & y) >= 0.8 * len(x | y) for y in sets] for x in sets])
+    got = {r.doc_id: r.component_id for r in near_copies(spark.createDataFrame([*enumerate(variants)], "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(len(variants))] == local_roots(linked).tolist()
+
+
 def test_no_documents(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
