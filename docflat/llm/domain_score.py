@@ -2,7 +2,8 @@
 
 Two word-pair models with one vocabulary and the same smoothing are counted, one over the
 target documents and one over all documents. A document's score is the mean difference of
-the losses of its words under the two: the lower, the more it reads like the target.
+the losses of its words under the two: the lower, the more it reads like the target. Every
+word and pair counts, however rare; the models are tables that documents are joined to.
 """
 
 from __future__ import annotations
@@ -11,56 +12,55 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docflat.llm.tables import slices
+from docflat.llm.near_copies import mix
+from docflat.llm.tables import slices, stored
 
-#: Words and pairs of words below these shares of the corpus are left to the smoothing. The shares also bound the model: to 200,000 words and 1,000,000 pairs.
-WORD_SHARE, PAIR_SHARE = 1 / 200_000, 1 / 1_000_000
 #: How much of a word's probability comes from the pair with the word before it.
 PAIR_WEIGHT = 0.6
 #: Target keys that are sent to every task; more are joined by a shuffle.
 SENT_KEYS = 2_000_000
+#: Bytes of text whose pairs are counted together.
+COUNTED_CHARS = 4_000_000
 
 
-def number_words(texts: list[str], vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every word's number in the vocabulary (its length stands for all other words), and where each text begins and ends."""
+def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word: the hash of the word before it (0 for a text's first), its own hash and its text's place."""
     lists = pc.utf8_split_whitespace(pa.array([t.lower().strip() for t in texts], pa.large_string()))
     words = lists.flatten().dictionary_encode()
-    number = pc.fill_null(pc.index_in(words.dictionary, value_set=vocabulary), len(vocabulary)).to_numpy()
-    ends, filled = lists.offsets.to_numpy(), pc.not_equal(words.dictionary, "").to_numpy(zero_copy_only=False)[words.indices.to_numpy()]
-    return number[words.indices.to_numpy()[filled]].astype(np.int64), np.r_[0, np.cumsum(filled)][ends]
-
-
-def follow(number: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Each word paired with the one before it; a text's first word follows the unknown one."""
-    before = np.r_[size, number[:-1]] if len(number) else number
-    before[ends[:-1][ends[:-1] < ends[1:]]] = size
-    return before * (size + 1) + number
+    values = words.dictionary.to_numpy(zero_copy_only=False).astype(object)
+    hashes = pd.util.hash_array(values, categorize=False)
+    number = words.indices.to_numpy()
+    filled = (values != "")[number]
+    word = hashes[number[filled]]
+    document = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))[filled]
+    before = np.zeros_like(word)
+    before[1:] = np.where(document[1:] == document[:-1], word[:-1], np.uint64(0))
+    return before, word, document
+
+
+def distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct row first stands, and for every row the number of its distinct one."""
+    total = np.zeros(len(columns[0]), dtype=np.uint64)
+    for column in columns:
+        total = mix(total * np.uint64(0x9E3779B97F4A7C15) + column.astype(np.uint64))
+    _, first, place = np.unique(total, return_index=True, return_inverse=True)
+    return first, place
 
 
 @dataclass
 class Model:
-    vocabulary: pa.Array
-    #: Sorted pairs, and the loss of each in the target's and in the general model.
-    pairs: np.ndarray
-    pair_loss: np.ndarray
-    #: Loss of a word after one that it forms no known pair with.
-    word_loss: np.ndarray
-
-    def losses(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """For each text its number of words, and their summed loss in both models."""
-        number, ends = number_words(texts, self.vocabulary)
-        pair = follow(number, ends, len(self.vocabulary))
-        at = np.minimum(np.searchsorted(self.pairs, pair), max(len(self.pairs) - 1, 0))
-        known = self.pairs[at] == pair if len(self.pairs) else np.zeros(len(pair), dtype=bool)
-        loss = self.word_loss[:, number]
-        loss[:, known] = self.pair_loss[:, at[known]]
-        total = np.concatenate([np.zeros((2, 1)), np.cumsum(loss, axis=1)], axis=1)
-        return np.diff(ends), total[:, ends[1:]] - total[:, ends[:-1]]
+    #: ``before``, ``word``, ``target_loss`` and ``general_loss`` of every pair.
+    pairs: DataFrame
+    #: ``word`` and its losses after a word that it forms no known pair with.
+    words: DataFrame
+    #: Losses of a word that was never seen.
+    unseen: tuple[float, float]
 
 
 def train(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text") -> Model:
@@ -69,54 +69,54 @@ def train(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "
     keys = F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
     marked = docs.select(key, text).join(keys, key, "left").select(text, F.coalesce("is_target", F.lit(False)).alias("is_target"))
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches, text):
-            lists = pc.utf8_split_whitespace(pa.array([t.lower().strip() for t in texts], pa.large_string()))
-            words = lists.flatten().dictionary_encode()
-            mine = np.repeat(batch.column("is_target").to_numpy(zero_copy_only=False), np.diff(lists.offsets.to_numpy()))
-            n = len(words.dictionary)
-            yield pa.RecordBatch.from_arrays([words.dictionary.cast(pa.string()), *(pa.array(np.bincount(words.indices.to_numpy()[chosen], minlength=n)) for chosen in (mine, slice(None)))], ["word", "target", "all"])
-
-    words = marked.mapInArrow(count_words, "word string, target long, all long").where("word <> ''").groupBy("word").agg(F.sum("target").alias("target"), F.sum("all").alias("all")).persist()
-    total = words.agg(F.sum("target").alias("target"), F.sum("all").alias("all")).first()
-    target_words, all_words = total["target"] or 0, total["all"] or 0
-    common = words.where(F.col("all") >= WORD_SHARE * all_words).orderBy(F.desc("all"), "word").toPandas()
-    words.unpersist()
-    vocabulary, size = pa.array(common["word"].tolist(), pa.large_string()), len(common)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches, text):
-            number, ends = number_words(texts, vocabulary)
-            mine = np.repeat(batch.column("is_target").to_numpy(zero_copy_only=False), np.diff(ends))
-            pair = follow(number, ends, size)
-            # Pairs with an unknown word say little and are left to the smoothing.
-            inside = (pair % (size + 1) < size) & (pair // (size + 1) < size)
-            found, place = np.unique(pair[inside], return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(place[mine[inside]], minlength=len(found))), pa.array(np.bincount(place, minlength=len(found)))], ["pair", "target", "all"])
-
-    counted = marked.mapInArrow(count_pairs, "pair long, target long, all long").groupBy("pair").agg(F.sum("target").alias("target"), F.sum("all").alias("all"))
-    pairs = counted.where(F.col("all") >= PAIR_SHARE * all_words).orderBy("pair").toPandas()
-
-    word_loss, pair_loss = np.zeros((2, size + 1)), np.zeros((2, len(pairs)))
-    for i, (column, n) in enumerate((("target", target_words), ("all", all_words))):
-        counts = np.r_[common[column].to_numpy(dtype=float), 0]
-        counts[-1] = n - counts.sum()
-        single = (counts + 1) / (n + size + 1)
-        before, word = np.divmod(pairs["pair"].to_numpy(dtype=np.int64), size + 1)
-        after = pairs[column].to_numpy(dtype=float) / np.maximum(counts[before], 1)
-        word_loss[i] = -np.log((1 - PAIR_WEIGHT) * single)
-        pair_loss[i] = -np.log(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * single[word])
-    return Model(vocabulary, pairs["pair"].to_numpy(dtype=np.int64), pair_loss, word_loss)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in slices(batches, text, COUNTED_CHARS):
+            before, word, document = word_pairs(texts)
+            first, place = distinct(before, word)
+            mine = batch.column("is_target").to_numpy(zero_copy_only=False)[document]
+            counts = (np.bincount(place[chosen], minlength=len(first)) for chosen in (mine, slice(None)))
+            yield pa.RecordBatch.from_arrays([*(pa.array(x[first].view(np.int64)) for x in (before, word)), *map(pa.array, counts)], ["before", "word", "target", "general"])
+
+    sums = [F.sum(c).alias(c) for c in ("target", "general")]
+    pairs = stored(marked.mapInArrow(count, "before long, word long, target long, general long").groupBy("before", "word").agg(*sums), "pair-counts")
+    words = stored(pairs.groupBy("word").agg(*sums), "word-counts")
+    total = words.agg(F.count("*").alias("size"), *sums).first()
+    room = {c: (total[c] or 0) + total["size"] + 1 for c in ("target", "general")}
+
+    def single(c: str) -> Column:
+        return (1 - PAIR_WEIGHT) * (F.col(f"{c}_word") + 1) / room[c]
+
+    own = words.select("word", *(F.col(c).alias(f"{c}_word") for c in room))
+    former = words.select(F.col("word").alias("before"), *(F.col(c).alias(f"{c}_before") for c in room))
+    after = {c: PAIR_WEIGHT * F.col(c) / F.greatest(f"{c}_before", F.lit(1)) for c in room}
+    losses = pairs.where("before <> 0").join(own, "word").join(former, "before").select("before", "word", *((-F.log(after[c] + single(c))).alias(f"{c}_loss") for c in room))
+    unseen = tuple(float(-np.log((1 - PAIR_WEIGHT) / room[c])) for c in room)
+    return Model(stored(losses, "pair-losses"), stored(own.select("word", *((-F.log(single(c))).alias(f"{c}_loss") for c in room)), "word-losses"), unseen)
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's key, ``n_words``, mean ``target_loss`` and ``general_loss`` per word, and their difference ``score``; 0 for texts without words."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches, text):
-            n, loss = shared.value.losses(texts)
-            mean = loss / np.maximum(n, 1)
-            yield pa.RecordBatch.from_arrays([batch.column(key), *map(pa.array, (n, mean[0], mean[1], mean[0] - mean[1]))], [key, "n_words", "target_loss", "general_loss", "score"])
 
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, n_words long, target_loss double, general_loss double, score double")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in slices(batches, text, COUNTED_CHARS):
+            before, word, document = word_pairs(texts)
+            first, place = distinct(document, before, word)
+            # A text without words keeps its row by a pair that counts zero times.
+            empty = np.setdiff1d(np.arange(len(texts)), document)
+            at = pa.array(np.r_[document[first], empty])
+            row = batch.column("row").take(at)
+            pair = (np.r_[x[first].view(np.int64), row.to_numpy()[len(first) :]] for x in (before, word))
+            n = np.r_[np.bincount(place, minlength=len(first)), np.zeros(len(empty), dtype=np.int64)]
+            yield pa.RecordBatch.from_arrays([row, batch.column(key).take(at), *map(pa.array, pair), pa.array(n)], ["row", key, "before", "word", "n"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    parts = docs.select(F.monotonically_increasing_id().alias("row"), key, text).mapInArrow(cut, f"row long, `{key}` {kind}, before long, word long, n long")
+    names = ("target_loss", "general_loss")
+    summed = [F.sum("n").alias("n"), *(F.sum(F.col("n") * F.col(c)).alias(c) for c in names)]
+    # Words that form no known pair stay apart, to be looked up by themselves.
+    known = stored(parts.join(model.pairs, ["before", "word"], "left").groupBy("row", key, F.when(F.col("target_loss").isNull(), F.col("word")).alias("word")).agg(*summed), "pair-scores")
+    alone = known.where("word IS NOT NULL").select("row", key, "word", "n").join(model.words, "word", "left")
+    alone = alone.select("row", key, "n", *((F.col("n") * F.coalesce(c, F.lit(x))).alias(c) for c, x in zip(names, model.unseen, strict=True)))
+    whole = known.where("word IS NULL").select("row", key, "n", *names).union(alone).groupBy("row", key).agg(*(F.sum(c).alias(c) for c in ("n", *names)))
+    mean = [F.col(c) / F.greatest("n", F.lit(1)) for c in names]
+    return whole.select(key, F.col("n").alias("n_words"), *(m.alias(c) for m, c in zip(mean, names, strict=True)), (mean[0] - mean[1]).alias("score"))

@@ -101,11 +101,29 @@ def test_toxicity_without_labels(spark, corpus):
     assert model.score(["river zornak"])[0] < 0.3
 
 
+def test_rare_words_count_in_a_large_corpus(spark):
+    rows = [(i, "a b c d " * 25_000) for i in range(5)] + [(5, "a rare phrase b"), (6, "a rare thing b"), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in domain_score.score(docs, domain_score.train(docs, docs.where("doc_id = 5"))).collect()}
+    split = {i: t.split() for i, t in rows}
+    size = len({w for words in split.values() for w in words})
+    for name, chosen in (("target_loss", [5]), ("general_loss", [*split])):
+        words = collections.Counter(w for i in chosen for w in split[i])
+        pairs = collections.Counter(p for i in chosen for p in zip(split[i], split[i][1:], strict=False))
+        for i in (5, 6):
+            before = [None, *split[i][:-1]]
+            chance = [0.6 * pairs[b, w] / max(words[b], 1) + 0.4 * (words[w] + 1) / (words.total() + size + 1) for b, w in zip(before, split[i], strict=True)]
+            assert got[i][name] == pytest.approx(-np.log(chance).mean())
+    assert (got[7].n_words, got[7].score) == (0, 0)
+
+
 def test_domain_score_prefers_the_target(spark, corpus):
     docs = corpus.select("doc_id", "text").union(spark.createDataFrame([(9000, None), (None, "river")], "doc_id long, text string"))
     rows = domain_score.score(docs, domain_score.train(docs, corpus.where("toxic = 1 AND doc_id % 2 = 0").select("doc_id"))).join(corpus, "doc_id").collect()
     target, others = ([r.score for r in rows if (r.toxic and r.doc_id % 2 == 0) == wanted] for wanted in (True, False))
     assert np.mean(target) < min(np.mean(others), np.quantile(others, 0.1))
     model = domain_score.train(docs, docs.limit(0))
-    assert np.isfinite(model.losses(["river stone unseen", ""])[1]).all()
+    found = domain_score.score(spark.createDataFrame([(1, "river stone unseen"), (2, "")], "doc_id long, text string"), model).collect()
+    assert len(found) == 2
+    assert np.isfinite([(r.target_loss, r.general_loss) for r in found]).all()
     assert domain_score.score(docs.limit(0), domain_score.train(docs.limit(0), docs)).count() == 0
