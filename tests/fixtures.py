@@ -13,6 +13,12 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+
+def data_dir(sf: str) -> str:
+    """The folder of the shared test tables of one size."""
+    return f"{os.environ['TEST_DATA_DIR']}/{sf}"
+
+
 HEADER = ["Vehicle Id", "Make", "Model", "Electric Vehicle Type", "Electric Range"]
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from brute import Docs, cell_text
 from compare import assert_same, rows
-from conftest import data_dir
+from fixtures import data_dir
 from docflat.plans import sinks, tables
 
 DATASETS = ["sf0.001", "odd"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brute import Docs, ev_class, lenient_int, ts, vehicle_key
 from compare import assert_same, rows
-from conftest import data_dir
+from fixtures import data_dir
 from docflat.plans import approx, history, models
 
 DATASETS = ["sf0.001", "odd"]

@@ -7,12 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, rows
-from conftest import data_dir
 from docflat.plans import jobs, publish, reports, sinks
 from docflat.plans.catalog import listing
 from docflat.sources.listing import LISTING_SCHEMA, current_files
 from docflat.streaming import LandingStream, QuarantineSink, RecordsSink, listing_stream
-from fixtures import document, write_listing
+from fixtures import data_dir, document, write_listing
 
 
 def prefix():

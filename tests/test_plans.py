@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from fixtures import data_dir
 from docflat.plans import files, history, reports, tables
 
 

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from brute import Docs, lenient_int
 from compare import assert_same, rows
-from conftest import data_dir
 from docflat.operators.records import records_table
 from docflat.plans import primitives
 from docflat.sources import DOCUMENT_SCHEMA, as_documents, drop_corrupt, read_documents
-from fixtures import GOLDEN_ROWS, document
+from fixtures import GOLDEN_ROWS, data_dir, document
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,7 @@ import pytest
 
 from brute import Docs, ev_class, lenient_int, lower_median, strip, two_format_date
 from compare import assert_same, rows
-from conftest import data_dir
+from fixtures import data_dir
 from docflat.plans import reports
 
 DATASETS = ["sf0.001", "odd"]
