@@ -10,12 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflat.llm import bpe, domain_score, html_text, near_copies, packing, quality, token_files, toxicity, vector_links
+from docflat.llm import bpe, domain_score, html_text, language, near_copies, packing, quality, token_files, toxicity, vector_links, whitening
 from docflat.llm.tables import read_table
 from docflat.storage import fresh_dir
 
 #: Rows set aside to measure the toxicity model on: it never learns their labels.
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 4 = 2, false)"
+#: Rows set aside to measure the language model on.
+LANGUAGE_HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 5 = 0, false)"
 #: Texts that score at least this much are taken for toxic.
 TOXIC = 0.3
 
@@ -76,3 +78,29 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     ledger = quality.apply_policy(quality.judge(quality.measure(read_table(spark, folder, "documents").select("doc_id", "text"))))
     base = F.col("failed_rules").bitwiseAND(F.lit(quality.mask("base"))) != 0
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base.alias("base_failed"), "kept", "failed_rules")
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's language, by automata that have not seen held-out rows."""
+    docs = read_table(spark, folder, "documents")
+    found = language.identifier(spark, language.train(docs.where(f"NOT {LANGUAGE_HELD_OUT}")))
+    return docs.select("doc_id", F.expr(LANGUAGE_HELD_OUT).alias("held_out"), found("text").alias("found")).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the 16 leading components, in fixed-point numbers: 64 steps to one, raised by a million.
+
+    ``deviation`` is the exact squared distance from the mean, times the square of ``n``,
+    and null beyond the range of a long.
+    """
+    finite = "embedding IS NOT NULL AND NOT exists(embedding, c -> c IS NULL OR isnan(c) OR abs(c) = double('inf'))"
+    # A generator keeps the conversion from being copied into every expression that reads it.
+    rows = read_table(spark, folder, "embeddings").where(finite).selectExpr("vec_id", "inline(array(struct(transform(embedding, c -> CAST(floor(64 * CAST(c AS DOUBLE)) AS BIGINT) + 1000000) AS vector)))")
+    model = whitening.fit(rows, 16)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    squares = F.zip_with("vector", F.lit(model.total.tolist()), lambda x, s: (x * model.n - s).cast("decimal(18,0)") * (x * model.n - s).cast("decimal(18,0)"))
+    apart = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b).cast("decimal(38,0)")).try_cast("long")
+    explained = F.lit((model.variances / model.trace).tolist())
+    spread = whitening.whiten(rows, model).select("vec_id", apart.alias("deviation"), F.posexplode_outer("whitened").alias("at", "whitened")).where("at IS NOT NULL")
+    return spread.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
