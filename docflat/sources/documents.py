@@ -14,6 +14,9 @@ fails is classified by the first reason that applies, in this order:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,7 +63,7 @@ VIEW_TYPE = T.StructType(
 )
 
 # Fixed schema of an export document.  Cells are read as text: a JSON string
-# keeps its text, a number its digits, a nested value its JSON text, null stays NULL.
+# keeps its text, a number its digits as written, a nested value its JSON text, null stays NULL.
 DOCUMENT_SCHEMA = T.StructType(
     [
         T.StructField("meta", T.StructType([T.StructField("view", VIEW_TYPE)])),
@@ -69,15 +72,13 @@ DOCUMENT_SCHEMA = T.StructType(
     ]
 )
 
-# Accepts any well-formed JSON object; used only to tell bad syntax from bad shape.
-_SYNTAX_SCHEMA = T.StructType([T.StructField("data", T.StringType()), T.StructField(CORRUPT, T.StringType())])
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+# A bare number in an array that the parser would write differently: with a fraction or exponent, or -0.
+_FRACTION = r"(-?[0-9]+(?:[.][0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|-0)"
+_BARE = r"([\[,][ \t\r\n]*)" + _FRACTION + r"(?=[ \t\r\n]*[,\]])"
+# Quick tests, one of which any text with a bare number in an array passes.
+_MAYBE, _SPACED = r"[,\[][0-9-]", (", ", "[ ", "\n")
 
 
 def view(field: str | None = None, doc: str = "doc") -> Column:
@@ -86,28 +87,37 @@ def view(field: str | None = None, doc: str = "doc") -> Column:
     return v if field is None else v.getField(field)
 
 
-def _reason(body: Column, doc: Column) -> Column:
-    # Only an empty or blank body parses to nothing at all, so bodies are trimmed
-    # only when the parse is empty.
-    blank = body.isNull() | (doc.isNull() & (F.btrim(body, F.lit(WHITESPACE)) == F.lit("")))
-    corrupt = doc.getField(CORRUPT).isNotNull()
-    meta, data = doc.getField("meta"), doc.getField("data")
-    # A syntax error leaves nothing parsed; a type mismatch keeps the other fields.
-    # Only when both are empty is a second, shape-free parse needed.
-    ambiguous = corrupt & meta.isNull() & data.isNull()
-    syntax_bad = ambiguous & F.from_json(body, _SYNTAX_SCHEMA, _PARSE_OPTIONS).getField(CORRUPT).isNotNull()
-    # The parser stops after the first value, so the body is also read as the only
-    # element of an array: a second value or other text after the object shows there.
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    syntax_bad = syntax_bad | ~F.coalesce(alone, F.lit(False))
-    rows_bad = data.isNull() | F.exists(data, lambda r: r.isNull())
-    columns = meta.getField("view").getField("columns")
-    header_bad = columns.isNull() | F.exists(columns, lambda c: c.isNull() | c.getField("name").isNull())
+def quote_fractions(body: Column) -> Column:
+    """Put bare fractions in the arrays of a JSON text into quotes, so that a parser keeps them as written.
+
+    Texts without any, nearly all, are only searched. The others are cut at their
+    quotation marks: every second part lies outside strings.
+    """
+    escapes = (("\\\\", "\u0001"), ('\\"', "\u0002"))
+    hidden = body
+    for escape, sign in escapes:
+        hidden = F.replace(hidden, F.lit(escape), F.lit(sign))
+
+    def outside(part: Column, place: Column) -> Column:
+        return F.when(place % 2 == 0, F.regexp_replace(part, _BARE, '$1"$2"')).otherwise(part)
+
+    quoted = F.array_join(F.transform(F.split(hidden, '"'), outside), '"')
+    for escape, sign in escapes:
+        quoted = F.replace(quoted, F.lit(sign), F.lit(escape))
+    # JSON allows no control characters inside strings, so a text that has the signs is broken anyway.
+    maybe = reduce(or_, [body.contains(s) for s in _SPACED], body.rlike(_MAYBE))
+    bare = maybe & body.rlike(_BARE)
+    return F.when(bare & ~body.rlike("[\u0001\u0002]"), quoted).otherwise(body)
+
+
+def _reason(body: Column, found: Column, doc: Column) -> Column:
+    blank = (F.size(found) == 0) | (found.isNull() & (F.btrim(body, F.lit(WHITESPACE)) == F.lit("")))
+    columns, data = doc.getField("meta").getField("view").getField("columns"), doc.getField("data")
     return (
-        F.when(blank, F.lit("empty"))
-        .when(syntax_bad, F.lit("not_json"))
-        .when(rows_bad, F.lit("no_rows"))
-        .when(header_bad, F.lit("no_header"))
+        F.when(body.isNull() | blank, F.lit("empty"))
+        .when(found.isNull() | (F.size(found) > 1) | doc.isNull(), F.lit("not_json"))
+        .when(data.isNull() | F.exists(data, lambda r: r.isNull()), F.lit("no_rows"))
+        .when(columns.isNull() | F.exists(columns, lambda c: c.isNull() | c.getField("name").isNull()), F.lit("no_header"))
     )
 
 
@@ -115,16 +125,19 @@ def parse_documents(files: DataFrame, schema: T.StructType = DOCUMENT_SCHEMA) ->
     """Add ``doc`` (the parsed body), ``reason`` (why it cannot be loaded, or NULL) and ``valid``.
 
     Parsing is a per-row expression, so it runs in the scan tasks with no shuffle
-    and scales with the number of files.  The parsed document is produced by a
+    and scales with the number of files.  A body is read as the only element of an
+    array: text after the object, which the parser would otherwise ignore, then shows as
+    an error or a second element.  The parsed document is produced by a
     one-element generator: filters on ``valid`` and the many field references
     downstream then read that one value instead of having the optimizer copy the
     parse into each of them, so every body is parsed exactly once.
     """
-    parse = F.from_json(F.col("body"), schema, _PARSE_OPTIONS)
-    parsed = files.select("*", F.inline(F.array(F.struct(parse.alias("doc")))))
-    return parsed.withColumn("reason", _reason(F.col("body"), F.col("doc"))).withColumn(
-        "valid", F.col("reason").isNull()
-    )
+    fields = T.StructType([f for f in schema.fields if f.name != CORRUPT])
+    parse = F.from_json(F.concat(F.lit("["), quote_fractions(F.col("body")), F.lit("]")), T.ArrayType(fields), _PARSE_OPTIONS)
+    parsed = files.select("*", F.inline(F.array(F.struct(parse.alias("_found")))))
+    docs = parsed.withColumn("doc", F.get("_found", F.lit(0)))
+    reason = _reason(F.col("body"), F.col("_found"), F.col("doc"))
+    return docs.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("_found")
 
 
 def valid_documents(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ without moving file bodies through a shuffle.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,33 +63,29 @@ def current_files(files: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_
     return latest.select("path", *[F.col("w").getField(c).alias(c) for c in cols])
 
 
+def _folder(spark: SparkSession, path: str, recursive: bool) -> tuple[DataFrame, DataFrame]:
+    """The files of a folder that have content, and the paths of the empty ones, which Spark's file sources pass over."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(path)
+    # Spark lists the folder once, in parallel, and knows the names of all files from that.
+    names = [(re.sub(r"^([\w+.-]+):///", r"\1:/", unquote(name)),) for name in found.inputFiles()]
+    return found, spark.createDataFrame(names, "path STRING").join(found.select("path"), "path", "left_anti")
+
+
 def list_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """A folder as a listing: ``(path, modified_at, length)`` without reading file contents.
+    """A folder, or a single file, as a listing: ``(path, modified_at, length)`` without reading file contents.
 
-    Spark's binary-file source leaves out empty files.
+    Empty files are listed without their time, which Spark doesn't tell; hidden files
+    (names that begin with ``.`` or ``_``) are left out.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", str(recursive).lower())
-        .load(path)
-        .select("path", F.col("modificationTime").alias("modified_at"), "length")
+    found, empty = _folder(spark, path, recursive)
+    return found.select("path", F.col("modificationTime").alias("modified_at"), "length").unionByName(
+        empty.select("path", F.lit(None).cast("timestamp").alias("modified_at"), F.lit(0).cast("bigint").alias("length"))
     )
 
 
 def read_landing_folder(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """A folder of export files as a listing with bodies (UTF-8 text of each whole file).
-
-    Spark's binary-file source leaves out empty files, so they never reach the
-    quarantine from here; a listing table that records them keeps them.
-    """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", str(recursive).lower())
-        .load(path)
-        .select(
-            "path",
-            F.col("modificationTime").alias("modified_at"),
-            "length",
-            F.col("content").cast("string").alias("body"),
-        )
+    """A folder of export files, or a single one, as a listing with bodies: :func:`list_files` with each file's UTF-8 text."""
+    found, empty = _folder(spark, path, recursive)
+    return found.select("path", F.col("modificationTime").alias("modified_at"), "length", F.col("content").cast("string").alias("body")).unionByName(
+        empty.select("path", F.lit(None).cast("timestamp").alias("modified_at"), F.lit(0).cast("bigint").alias("length"), F.lit("").alias("body"))
     )

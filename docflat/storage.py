@@ -8,7 +8,9 @@ directory that managed tables already live in.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,21 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/docflat/{name}/{uuid.uuid4().hex}"
 
 
+@contextlib.contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Write a table to the warehouse once for all reads inside the block, and drop it afterwards.
+
+    Unlike a cache it neither fills the executors' disks nor is lost with them, and each
+    read takes only the columns it needs.
+    """
+    table = f"{name}__{uuid.uuid4().hex}"
+    df.write.format("parquet").mode("errorifexists").saveAsTable(table)
+    try:
+        yield df.sparkSession.table(table)
+    finally:
+        df.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str | None = None, merge: bool = False) -> DataFrame | None:
     """A Parquet table, or None when nothing has been written there yet.  Any other failure to read is raised."""
     reader = spark.read.option("mergeSchema", str(merge).lower())

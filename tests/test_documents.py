@@ -8,6 +8,7 @@ from brute import Docs, cell_text
 from compare import assert_same, rows
 from fixtures import data_dir
 from docflat.plans import sinks, tables
+from docflat.sources import parse_documents
 
 DATASETS = ["sf0.001", "odd"]
 
@@ -140,3 +141,21 @@ def test_cell_text_rules():
     assert cell_text(None) is None
     assert cell_text(12) == "12"
     assert cell_text([1, "x"]) == '[1,"x"]'
+
+
+def test_bare_numbers_keep_their_text(spark):
+    # Made-up cells: bare numbers beside strings that hold quotation marks, commas and numbers.
+    header = '{"meta":{"view":{"columns":[{"name":"x"}]}},"data":'
+    bodies = {
+        '[["a,1.50,","q\\"1.5,\\\\",1.50 , 1e2,\n-0,5,-1.5E+3,null]]}': ["a,1.50,", 'q"1.5,\\', "1.50", "1e2", "-0", "5", "-1.5E+3", None],
+        "[[1.0,12345678901234567890,0.10]]}": ["1.0", "12345678901234567890", "0.10"],
+        '[["1.0",7]]}': ["1.0", "7"],
+    }
+    files = spark.createDataFrame([(header + b,) for b in bodies], "body string")
+    assert [r.doc.data[0] for r in parse_documents(files).collect()] == [*bodies.values()]
+
+
+def test_anything_after_the_object_makes_a_file_broken(spark):
+    good = '{"meta":{"view":{"columns":[{"name":"x"}]}},"data":[["1"]]}'
+    files = spark.createDataFrame([(i, good + end) for i, end in enumerate(["", " \n", "{}", ",{}", "}", ",", " x", "]"])], "i int, body string")
+    assert [r.reason for r in parse_documents(files).orderBy("i").collect()] == [None, None, *["not_json"] * 6]

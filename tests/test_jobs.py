@@ -243,8 +243,7 @@ def test_real_folder_listing(spark, scratch_dir):
     files = read_landing_folder(spark, os.path.dirname(folder))
     docs = {os.path.basename(r["path"]): r["valid"] for r in parse_documents(files).collect()}
     assert docs["a.json"] is True
-    # Spark's binary-file source does not return empty files.
-    assert "empty.json" not in docs and "empty.json" not in listed
+    assert docs["empty.json"] is False and listed["empty.json"] == 0
 
 
 def test_reports_read_a_stored_table_as_they_read_the_files(spark):

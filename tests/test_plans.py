@@ -26,7 +26,7 @@ def test_no_python_and_one_parse(spark, query):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     # The document schema is parsed once; a second, schema-free parse only runs
     # for bodies whose first parse left nothing.
-    assert text.count("from_json(StructField(meta") == 1
+    assert text.count("from_json(ArrayType(StructType(StructField(meta") == 1
 
 
 def test_records_shuffle_only_the_key_aggregate(spark):
