@@ -1,6 +1,7 @@
 """Structured Streaming ingestion of export files as they land."""
 
 from docflat.streaming.landing import (
+    BatchStream,
     LandingStream,
     RecordsSink,
     ArchiveSink,
@@ -11,8 +12,10 @@ from docflat.streaming.landing import (
     landing_folder_stream,
     listing_stream,
 )
+from docflat.streaming.totals import RegistryTotals
 
 __all__ = [
+    "BatchStream",
     "LandingStream",
     "RecordsSink",
     "ArchiveSink",
@@ -20,6 +23,7 @@ __all__ = [
     "MakeCountsSink",
     "FreshnessSink",
     "QuarantineSink",
+    "RegistryTotals",
     "landing_folder_stream",
     "listing_stream",
 ]
