@@ -28,6 +28,8 @@ WORDS = 5
 BANDS, ROWS = 21, 6
 #: Passes that link most copies by few comparisons, before all that is left in the buckets is compared.
 PASSES = 2
+#: Rows of a bucket that are compared with each other in one go.
+BLOCK = 500
 #: Texts that are cut into shingles together.
 STEP = 2000
 
@@ -39,9 +41,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of lower-case words, their document and how often they occur there, by document.
 
+    The last array holds the shingles shortened to 32 bits, rising within each document.
+
     A text of fewer than five words is one shingle; a text without words has none. Takes
     fewer than 2**20 texts at a time.
     """
@@ -64,7 +68,7 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     whole = place < np.maximum(n - WORDS + 1, 1)[document]
     # One sorted number holds the document and 44 bits of the shingle's hash.
     number, n = np.unique((document[whole].astype(np.uint64) << np.uint64(44)) | (mix(total[whole]) >> np.uint64(20)), return_counts=True)
-    return mix(number & np.uint64((1 << 44) - 1)), (number >> np.uint64(44)).astype(np.int64), n
+    return mix(number & np.uint64((1 << 44) - 1)), (number >> np.uint64(44)).astype(np.int64), n, (number >> np.uint64(12)).astype(np.uint32)
 
 
 def signatures(shingle: np.ndarray, document: np.ndarray, weight: np.ndarray, n: int, size: int) -> np.ndarray:
@@ -86,39 +90,74 @@ def signatures(shingle: np.ndarray, document: np.ndarray, weight: np.ndarray, n:
 
 
 def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Each row's ``id``, a ``digest`` of its text and its ``bands``; texts without words have no bands."""
+    """Each row's ``id``, a ``digest`` of its text, its ``bands``, a byte of each signature component (``sign``) and its ``shingles``.
+
+    Texts without words have no bands. All that later steps need of a text is here, so texts are read once and never moved.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, text):
             for a in range(0, len(texts), STEP):
                 some = texts[a : a + STEP]
-                shingle, document, weight = shingles(some)
+                shingle, document, weight, short = shingles(some)
+                size = np.bincount(document, minlength=len(some))
                 has, document = np.unique(document, return_inverse=True)
-                signed = signatures(shingle, document, weight, len(has), BANDS * ROWS).reshape(len(has), BANDS, ROWS)
+                signed = signatures(shingle, document, weight, len(has), BANDS * ROWS)
+                parts = signed.reshape(len(has), BANDS, ROWS)
                 band = np.tile(np.arange(BANDS, dtype=np.uint64), (len(has), 1))
                 for k in range(ROWS):
-                    band = mix(band * np.uint64(0x9E3779B97F4A7C15) + signed[:, :, k])
+                    band = mix(band * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, k])
                 ends = np.zeros(len(some) + 1, dtype=np.int32)
                 ends[has + 1] = BANDS
                 bands = pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)), pa.array(band.ravel().view(np.int64)))
+                signs = np.zeros((len(some), BANDS * ROWS), dtype=np.uint8)
+                signs[has] = signed & np.uint64(255)
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.array(short.view(np.int32)))
                 digests = pa.array([hashlib.md5(t.encode()).digest() for t in some], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, len(some)), digests, bands], ["id", "digest", "bands"])
-
-    return docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias(text)).mapInArrow(run, "id long, digest binary, bands array<long>")
-
-
-def shingle_sets(docs: DataFrame, text: str) -> DataFrame:
-    """``id`` and ``shingles``, its distinct shingles shortened to 32 bits."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches, text):
-            for a in range(0, len(texts), STEP):
-                some = texts[a : a + STEP]
-                shingle, document, _ = shingles(some)
-                ends = np.r_[0, np.cumsum(np.bincount(document, minlength=len(some)))].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, len(some)), pa.ListArray.from_arrays(pa.array(ends), pa.array((shingle >> np.uint64(32)).astype(np.uint32).view(np.int32)))], ["id", "shingles"])
-
-    return docs.mapInArrow(run, "id long, shingles array<int>")
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, len(some)), digests, bands, pa.array([s.tobytes() for s in signs], pa.binary()), lists], ["id", "digest", "bands", "sign", "shingles"])
+
+    return docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias(text)).mapInArrow(run, "id long, digest binary, bands array<long>, sign binary, shingles array<int>")
+
+
+def links_between(group: pa.Table, similarity: float) -> list[tuple[int, int]]:
+    """Links that join different components of a group of rows. One link between two components is enough."""
+    ids, side = group["id"].to_numpy(), group["side"].to_numpy()
+    _, root = np.unique(group["component_id"].to_numpy(), return_inverse=True)
+    signs = np.frombuffer(b"".join(group["sign"].to_pylist()), np.uint8).reshape(len(ids), -1)
+    lists = group["shingles"].combine_chunks()
+    ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint32)
+    size = np.diff(ends)
+    # Components that agree between two signatures are as many as in all but one in a million draws at that similarity.
+    least = signs.shape[1] * similarity - 5 * np.sqrt(signs.shape[1] * similarity * (1 - similarity))
+    found = []
+    for i in range(len(ids) - 1):
+        rest = np.arange(i + 1, len(ids))
+        fits = (root[rest] != root[i]) & (np.minimum(size[rest], size[i]) >= similarity * np.maximum(size[rest], size[i]))
+        # Rows of one block are compared in the block's own group.
+        fits &= (side[rest] != side[i]) | (side.max() == 0)
+        rest = rest[fits]
+        for j in rest[(signs[rest] == signs[i]).sum(axis=1) >= least].tolist():
+            if root[i] != root[j]:
+                shared = len(np.intersect1d(flat[ends[i] : ends[i + 1]], flat[ends[j] : ends[j + 1]], assume_unique=True))
+                if shared >= similarity * (size[i] + size[j] - shared):
+                    found.append((ids[i], ids[j]))
+                    root[root == root[j]] = root[i]
+    return found
+
+
+def block_links(members: DataFrame, similarity: float) -> DataFrame:
+    """Links between rows that share a ``band`` but not yet a component. A large bucket is dealt into blocks, each pair of which is compared on its own."""
+    blocks = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = members.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("id", F.lit(7)), F.col("blocks")).cast("int"))
+    # In the group of two different blocks, the rows of the higher one are the other side.
+    spread = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    spread = spread.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).cast("int").alias("side"), "id", "component_id", "sign", "shingles")
+
+    def compare(group: pa.Table) -> pa.Table:
+        found = links_between(group, similarity)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return spread.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -135,8 +174,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", t
     texts = stored(comparable.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")), "texts")
     alone = comparable.join(texts.where("n > 1"), "digest", "left").where("first IS NULL OR first = id").select("id", "bands")
     buckets = stored(alone.select("id", F.explode("bands").alias("band")).distinct().join(alone.select(F.explode("bands").alias("band")).groupBy("band").count().where("count > 1").select("band"), "band"), "buckets")
-    whole = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias(text))
-    sets = stored(shingle_sets(whole.join(buckets.select("id").distinct(), "id", "left_semi"), text), "shingles")
+    sets = comparable.select("id", "shingles")
     copies = comparable.join(texts.where("n > 1"), "digest").select(F.col("id").alias("a"), F.col("first").alias("b")).where("a <> b").distinct()
 
     def alike(pairs: DataFrame) -> DataFrame:
@@ -155,13 +193,11 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", t
         links = found if links is None else links.union(found)
         reached = components(links)
         labels = stored(buckets.select("id").distinct().join(reached, "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id")), "groups")
-    # What still meets in a bucket from different groups is compared pair by pair, unless the sizes alone rule the pair out.
-    grouped = buckets.join(labels, "id").join(sets.select("id", F.size("shingles").alias("size")), "id")
+    # What still meets in a bucket from different groups is compared pair by pair.
+    grouped = buckets.join(labels, "id")
     mixed = grouped.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high").select("band")
-    apart = stored(grouped.join(mixed, "band"), "apart")
-    a, b = (apart.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component_id", "size"))) for side in "ab")
-    near = F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")
-    rest = alike(stored(a.join(b, "band").where("component_id_a < component_id_b").where(near).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), "left-pairs"))
+    members = grouped.join(mixed, "band").join(comparable.select("id", "sign", "shingles"), "id")
+    rest = stored(block_links(members, similarity), "block-links")
     reached = components(links.union(rest).union(copies))
     out = sketches.select("id").join(reached, "id", "left")
     component = F.coalesce("component_id", "id")
