@@ -102,5 +102,6 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     squares = F.zip_with("vector", F.lit(model.total.tolist()), lambda x, s: (x * model.n - s).cast("decimal(18,0)") * (x * model.n - s).cast("decimal(18,0)"))
     apart = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b).cast("decimal(38,0)")).try_cast("long")
     explained = F.lit((model.variances / model.trace).tolist())
-    spread = whitening.whiten(rows, model).select("vec_id", apart.alias("deviation"), F.posexplode_outer("whitened").alias("at", "whitened")).where("at IS NOT NULL")
+    found = whitening.whiten(rows, model).select("vec_id", apart.alias("deviation"), "whitened")
+    spread = found.select("vec_id", "deviation", F.posexplode_outer("whitened").alias("at", "whitened")).where("at IS NOT NULL")
     return spread.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docflat.storage import fresh_dir
 
 #: Bytes of text that one Python step works on at a time; a longer text is a slice of its own.
-SLICE_CHARS = 12_000_000
+SLICE_CHARS = 3_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

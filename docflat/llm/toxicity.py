@@ -31,7 +31,8 @@ SIGNS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b",
 SIGN, DROP, REPEAT, BREAK = 0.5, 9.0, 3.0, 3.0
 #: Readings of a word that the search keeps at each character.
 BEAM = 12
-TRIPLE = re.compile(r"([^\W\d_])\1\1")
+#: A letter twice in a row may be one that was drawn out; the language model decides.
+DOUBLE = re.compile(r"([^\W\d_])\1")
 #: Three or more single characters, each set apart by a space.
 APART = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
 #: Lengths of word beginnings that count as features of their own.
@@ -76,7 +77,7 @@ class Restorer:
     def words(self, token: str) -> list[str]:
         """The words of a lower-case token without white space; none if it has no letter."""
         core = token.strip(".,;:!?%*&#$|<>()[]{}\"'`~^=+-_/\\«»„“”‘’…¿¡")
-        if core.isalpha() and not TRIPLE.search(core):
+        if core.isalpha() and not DOUBLE.search(core):
             # A sign in front of a word may be its first letter, as in "$tupid".
             begins = token[: token.index(core)][-1:]
             return [core] if begins not in SIGNS else self.decode(begins + core)

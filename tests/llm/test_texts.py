@@ -91,11 +91,42 @@ def test_toxicity_on_held_out_and_disguised_words(spark, corpus):
     score = toxicity.scorer(spark, model)
     rows = corpus.where("doc_id % 4 = 0").select("toxic", score("text").alias("s")).collect()
     assert np.mean([(r.s >= 0.3) == r.toxic for r in rows]) > 0.98
-    plain, zero, signs, long, apart, empty = model.score(["river stone", "river z0rn4k plimfur", "$tone z0rnak pl!mfur", "zornaaaak pliiimfur", "the z o r n a k and p l i m f u r", ""])
-    assert max(plain, empty) < 0.3 <= min(zero, signs, long, apart)
+    plain, twice, zero, signs, long, apart, empty = model.score(["river stone", "the zornaak and pliimfur", "river z0rn4k plimfur", "$tone z0rnak pl!mfur", "zornaaaak pliiimfur", "the z o r n a k and p l i m f u r", ""])
+    assert max(plain, empty) < 0.3 <= min(twice, zero, signs, long, apart)
     assert spark.createDataFrame([(None,)], "text string").select(score("text")).first()[0] == pytest.approx(empty)
 
 
+def test_restored_words_are_the_cheapest_reading(spark, corpus):
+    restorer = toxicity.Restorer(toxicity.count_letters(corpus))
+
+    def readings(token, before=""):
+        """Every reading of a token with what the channel charges for it."""
+        if not token:
+            yield 0.0, ""
+            return
+        c = token[0]
+        options = [(c, 0.0), *([("", toxicity.REPEAT)] if c == before else [])] if c.isalpha() else [
+            *((x, toxicity.SIGN) for x in toxicity.SIGNS.get(c, "")), ("", toxicity.DROP if c in toxicity.SIGNS else toxicity.SIGN), (" ", toxicity.BREAK)]
+        for cost, rest in readings(token[1:], c):
+            for letter, extra in options:
+                yield cost + extra, letter + rest
+
+    def price(text):
+        codes = [0, 0]
+        total = 0.0
+        for c in text + " ":
+            code = 0 if c == " " else toxicity.CODE[c]
+            total += restorer.cost[codes[-2], codes[-1], code]
+            codes = [0, 0] if c == " " else [*codes, code]
+        return total
+
+    for token in ["riiver", "st0ne", "w1nd0w", "ri.ver", "bridgge", "$ummerr", "letter", "pa-per"]:
+        best = min(cost + price(text) for cost, text in readings(token))
+        found = " ".join(restorer.decode(token))
+        assert min(cost for cost, text in readings(token) if " ".join(text.split()) == found) + price(found) == pytest.approx(best, abs=1e-3), token
+    assert (restorer.words("riiver"), restorer.words("letter")) == (["river"], ["letter"])
+
+
 def test_toxicity_without_labels(spark, corpus):
     model = toxicity.train(corpus.select("doc_id", "text"), corpus.limit(0))
     assert model.score(["river zornak"])[0] < 0.3
