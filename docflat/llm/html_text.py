@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame
 
 from docflat.llm.tables import slices
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+#: Comments, declarations and tags. Whatever isn't closed reaches to the end, so that broken markup is read once.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))?+)*+)(?:>|\Z)""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
-UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
 #: Elements without content, elements whose content is plain text, and elements that are never shown.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 PLAIN = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
-HIDDEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist", "object", "video", "audio", "canvas", "svg", "map"}
+HIDDEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist", "object", "video", "audio", "canvas", "desc", "defs", "metadata"}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "legend", "li", "main", "menu", "nav", "ol", "optgroup", "option", "p", "pre", "search", "section", "summary", "table", "caption", "ul", "tr"}
 #: Blocks with an empty line before and after them.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure"}
@@ -45,13 +47,21 @@ DEPTH = 200
 
 
 class Element:
-    __slots__ = ("children", "shown", "start", "tag")
+    __slots__ = ("children", "columns", "rows", "shown", "start", "tag", "veiled")
 
-    def __init__(self, tag: str, attributes: str) -> None:
-        self.tag, self.children, self.shown, self.start = tag, [], tag not in HIDDEN, 1
+    def __init__(self, tag: str, attributes: str, veiled: bool = False) -> None:
+        self.tag, self.children, self.shown = tag, [], tag not in HIDDEN
+        #: Text of a veiled element isn't seen, but elements inside may be.
+        self.veiled, self.start, self.columns, self.rows = veiled, 1, 1, 1
         if attributes and self.shown and (given := {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}):
-            self.shown = "hidden" not in given and not UNSEEN.search(html.unescape(given.get("style", "")))
+            style = html.unescape(given.get("style", ""))
+            self.shown = "hidden" not in given and not UNSEEN.search(style)
+            if found := VISIBILITY.search(style):
+                self.veiled = found[1].lower() != "visible"
             self.start = int(given["start"]) if tag == "ol" and re.fullmatch(r"-?\d{1,9}", given.get("start", "")) else 1
+            if tag in ("td", "th"):
+                # HTML's own limits.
+                self.columns, self.rows = (max(1, min(int(n), most)) if re.fullmatch(r"\d{1,9}", n := given.get(name, "1")) else 1 for name, most in (("colspan", 1000), ("rowspan", 65534)))
         if tag == "dialog" and "open" not in attributes.lower():
             self.shown = False
 
@@ -88,7 +98,7 @@ def build(page: str) -> Element:
                     break
                 if stack[depth].tag in ended:
                     del stack[depth:]
-        element = Element(name, found[3])
+        element = Element(name, found[3], stack[-1].veiled)
         stack[-1].children.append(element)
         if name in PLAIN:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
@@ -111,6 +121,17 @@ class Lines:
             self.write((" " if self.space or text[0].isspace() else "") + " ".join(words))
         self.space = (self.space or bool(text)) if not words else text[-1].isspace()
 
+    def verbatim(self, text: str) -> None:
+        """Text whose spaces and line breaks count."""
+        for i, line in enumerate(text.split("\n")):
+            if i:
+                self.lines.append(self.line)
+                self.line = ""
+            if line and not self.line and self.gap:
+                self.lines += [""] * (self.gap > 1 and bool(self.lines))
+                self.gap = 0
+            self.line += line
+
     def write(self, text: str) -> None:
         if not self.line:
             if self.lines and self.gap > 1:
@@ -134,45 +155,72 @@ class Lines:
 
 
 def table_lines(table: Element) -> list[str]:
-    """A table's rows with each column as wide as its widest cell."""
-    rows: list[list[str]] = []
+    """A table's rows with each column as wide as its widest cell. Cells take as many columns and rows as they say."""
+    rows: list[list[tuple[int, int, str]]] = []
     above: list[str] = []
+    #: For each column the rows that a cell from further up still takes.
+    taken: dict[int, int] = {}
+
+    def row(cells: list[Element]) -> None:
+        at, placed, held = 0, [], {c: n - 1 for c, n in taken.items() if n > 1}
+        for cell in cells:
+            while taken.get(at):
+                at += 1
+            placed.append((at, cell.columns, " ".join(layout(cell))))
+            if cell.rows > 1:
+                held.update(dict.fromkeys(range(at, at + cell.columns), cell.rows - 1))
+            at += cell.columns
+        taken.clear()
+        taken.update(held)
+        rows.append(placed)
 
     def walk(element: Element) -> None:
         for child in element.children:
             if isinstance(child, str):
-                above.extend(child.split())
+                above.extend([] if element.veiled else child.split())
             elif not child.shown:
                 continue
             elif child.tag == "tr":
-                rows.append([" ".join(layout(c)) for c in child.children if isinstance(c, Element) and c.shown])
-                above.extend(w for c in child.children if isinstance(c, str) for w in c.split())
+                row([c for c in child.children if isinstance(c, Element) and c.shown])
+                above.extend(w for c in child.children if isinstance(c, str) and not child.veiled for w in c.split())
             elif child.tag in ("tbody", "thead", "tfoot"):
                 walk(child)
             elif child.tag in ("td", "th"):
-                rows.append([" ".join(layout(child))])
+                row([child])
             else:
                 above.extend(layout(child))
 
     walk(table)
-    widths = [max(len(r[i]) for r in rows if len(r) > i) for i in range(max(map(len, rows), default=0))]
-    return [x for x in above if x] + [line for r in rows if (line := "  ".join(c.ljust(w) for c, w in zip(r, widths, strict=False)).rstrip())]
-
-
-def layout(element: Element) -> list[str]:
-    """The lines of an element's visible text."""
+    widths: dict[int, int] = {}
+    for at, columns, text in sorted((c for r in rows for c in r), key=lambda c: c[1]):
+        # A wide cell widens its last column if the others leave it too little room.
+        room = sum(widths.get(c, 0) + 2 for c in range(at, at + columns - 1))
+        widths[at + columns - 1] = max(widths.get(at + columns - 1, 0), len(text) - room)
+    ends = [0]
+    for c in range(max(widths, default=-1) + 1):
+        ends.append(ends[-1] + widths.get(c, 0) + 2)
+    lines = []
+    for placed in rows:
+        line = ""
+        for at, _, text in placed:
+            line = line.ljust(ends[at]) + text
+        lines.append(line.rstrip())
+    return [x for x in above if x] + [x for x in lines if x]
+
+
+def layout(element: Element, kept: bool = False) -> list[str]:
+    """The lines of an element's visible text; ``kept`` if its white space counts."""
     out = Lines()
 
-    def walk(parent: Element) -> None:
+    def walk(parent: Element, kept: bool) -> None:
         number = parent.start
-        for child in parent.children:
+        for place, child in enumerate(parent.children):
             if isinstance(child, str):
-                if parent.tag == "pre":
-                    for i, line in enumerate(child.split("\n")):
-                        if i:
-                            out.lines.append(out.line)
-                            out.line = ""
-                        out.line += line
+                if parent.veiled:
+                    continue
+                if kept:
+                    # A line break right after the start tag doesn't count.
+                    out.verbatim(child.removeprefix("\n") if parent.tag == "pre" and not place else child)
                 else:
                     out.text(child)
             elif not child.shown:
@@ -182,8 +230,8 @@ def layout(element: Element) -> list[str]:
                     out.gap = max(out.gap, 2)
                 out.end(1)
             elif child.tag == "li":
-                mark = f"{number}. " if parent.tag == "ol" else "- "
-                out.block(layout(child), mark, " " * len(mark))
+                mark = "" if child.veiled else f"{number}. " if parent.tag == "ol" else "- "
+                out.block(layout(child, kept), mark, " " * len(mark))
                 number += 1
             elif child.tag == "table":
                 out.end(2)
@@ -192,12 +240,12 @@ def layout(element: Element) -> list[str]:
             elif child.tag in BLOCKS:
                 gap = 2 if child.tag in SPACED and parent.tag != "li" else 1
                 out.end(gap)
-                walk(child)
+                walk(child, kept or child.tag == "pre")
                 out.end(gap)
             else:
-                walk(child)
+                walk(child, kept)
 
-    walk(element)
+    walk(element, kept)
     out.end(0)
     return out.lines
 

@@ -52,13 +52,19 @@ def attended(vectors: np.ndarray, n: int, places: int) -> np.ndarray:
 def calibrate(dimension: int, cosine: float, n: int) -> tuple[int, float, int]:
     """Places to attend, half width of the counting window, and collisions that a pair needs."""
     a, b = sample_pairs(dimension, cosine)
+
+    def met(places: int) -> float:
+        """The share of pairs that share one of their farthest directions; a thousand pairs at a time bound the memory."""
+        found = 0
+        for i in range(0, len(a), 1000):
+            x, y = (np.zeros((len(a[i : i + 1000]), 2 * n), dtype=bool) for _ in range(2))
+            np.put_along_axis(x, attended(a[i : i + 1000], n, places), True, axis=1)
+            np.put_along_axis(y, attended(b[i : i + 1000], n, places), True, axis=1)
+            found += int((x & y).any(axis=1).sum())
+        return found / len(a)
+
     places = 1
-    while places < 2 * n:
-        x, y = (np.zeros((len(a), 2 * n), dtype=bool) for _ in range(2))
-        np.put_along_axis(x, attended(a, n, places), True, axis=1)
-        np.put_along_axis(y, attended(b, n, places), True, axis=1)
-        if (x & y).any(axis=1).mean() >= 1 - MISS:
-            break
+    while places < 2 * n and met(places) < 1 - MISS:
         places += 1 + places // 4
     width = float(np.sqrt(2 - 2 * cosine))
     counts = (np.abs((a - b) @ directions(COUNTED, dimension, 2)) <= width).sum(axis=1)
@@ -93,7 +99,7 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", v
     # More directions for more vectors, so that the number that meet on each stays the same.
     n = 16
     places, width, needed = calibrate(dimension, cosine, n)
-    while common["count"] * places / (2 * n) > MEETING and n < 4096:
+    while common["count"] * places / (2 * n) > MEETING:
         n *= 2
         places, width, needed = calibrate(dimension, cosine, n)
 

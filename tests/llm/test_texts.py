@@ -19,6 +19,16 @@ BYTES = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
         ("<table><tr><td>a<td>bbb<tr><th>cccc<td>d</table>", "a     bbb\ncccc  d"),
         ("a<div hidden>no</div><i style='display: none'>no</i>b<br>c", "ab\nc"),
         ("<pre> k\n  l</pre>", " k\n  l"),
+        ("<pre><code>a\n  b\nc</code></pre>", "a\n  b\nc"),
+        ("<p>x</p><pre>\na\n</pre>y", "x\n\na\n\ny"),
+        ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+        ("<table><tr><td colspan=2>wide<td>z<tr><td>a<td>b<td>c</table>", "wide  z\na  b  c"),
+        ("<table><tr><td colspan=2>much wider<td>z<tr><td>a<td>b<td>c</table>", "much wider  z\na  b        c"),
+        ("<svg><title>no</title><text>drawn</text></svg>", "drawn"),
+        ("<div style='visibility:hidden'>no<b style='visibility:visible'>yes</b></div>", "yes"),
+        ("<a title=x\">seen</a>", "seen"),
+        ("<a " * 300_000, ""),
+        ("<a b='" * 200_001, ""),
         ("a <!-- no --> b <a title='x>y'>c</a>", "a b c"),
         ("<div>" * 5000 + "deep", "deep"),
         ("", ""),
@@ -29,6 +39,10 @@ def test_visible_text(page, text):
     assert html_text.visible_text(page) == text
 
 
+def test_no_pages(spark):
+    assert html_text.extract(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "<p>x", "t"), (1, "<p>x", "t"), (2, None, "t"), (None, "y", "t")], "page_id long, html string, text string")
     assert sorted(((r.page_id or 0), r.text) for r in html_text.extract(pages).collect()) == [(0, "y"), (1, "x"), (1, "x"), (2, "")]
