@@ -111,11 +111,11 @@ def quote_fractions(body: Column) -> Column:
 
 
 def _reason(body: Column, found: Column, doc: Column) -> Column:
-    blank = (F.size(found) == 0) | (found.isNull() & (F.btrim(body, F.lit(WHITESPACE)) == F.lit("")))
+    blank = found.isNull() & (F.btrim(body, F.lit(WHITESPACE)) == F.lit(""))
     columns, data = doc.getField("meta").getField("view").getField("columns"), doc.getField("data")
     return (
         F.when(body.isNull() | blank, F.lit("empty"))
-        .when(found.isNull() | (F.size(found) > 1) | doc.isNull(), F.lit("not_json"))
+        .when(found.isNull() | (F.size(found) != 2) | doc.isNull(), F.lit("not_json"))
         .when(data.isNull() | F.exists(data, lambda r: r.isNull()), F.lit("no_rows"))
         .when(columns.isNull() | F.exists(columns, lambda c: c.isNull() | c.getField("name").isNull()), F.lit("no_header"))
     )
@@ -125,15 +125,15 @@ def parse_documents(files: DataFrame, schema: T.StructType = DOCUMENT_SCHEMA) ->
     """Add ``doc`` (the parsed body), ``reason`` (why it cannot be loaded, or NULL) and ``valid``.
 
     Parsing is a per-row expression, so it runs in the scan tasks with no shuffle
-    and scales with the number of files.  A body is read as the only element of an
-    array: text after the object, which the parser would otherwise ignore, then shows as
-    an error or a second element.  The parsed document is produced by a
+    and scales with the number of files.  A body is read as the first element of an
+    array with an empty object behind it: text after the body's object, which the parser
+    would otherwise ignore, then shows as an error or as another number of elements.  The parsed document is produced by a
     one-element generator: filters on ``valid`` and the many field references
     downstream then read that one value instead of having the optimizer copy the
     parse into each of them, so every body is parsed exactly once.
     """
     fields = T.StructType([f for f in schema.fields if f.name != CORRUPT])
-    parse = F.from_json(F.concat(F.lit("["), quote_fractions(F.col("body")), F.lit("]")), T.ArrayType(fields), _PARSE_OPTIONS)
+    parse = F.from_json(F.concat(F.lit("["), quote_fractions(F.col("body")), F.lit(",{}]")), T.ArrayType(fields), _PARSE_OPTIONS)
     parsed = files.select("*", F.inline(F.array(F.struct(parse.alias("_found")))))
     docs = parsed.withColumn("doc", F.get("_found", F.lit(0)))
     reason = _reason(F.col("body"), F.col("_found"), F.col("doc"))
