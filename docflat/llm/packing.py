@@ -27,6 +27,8 @@ from docflat.llm.tables import slices, stored
 STEP = 8
 #: The linear program stops within this share of the number of sequences that all tokens would fill.
 GAP = 0.003
+#: Bytes of text encoded at a time: about 100 MB of memory in each Python process.
+ENCODED_CHARS = 1_000_000
 
 
 def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -117,7 +119,7 @@ def cut_documents(texts: DataFrame, vocabulary_file: str, end_id: int, length: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, shard, seen = vocabulary(vocabulary_file), TaskContext.get().partitionId(), np.zeros(length // STEP + 2, dtype=np.int64)
-        for batch, some in slices(batches, text):
+        for batch, some in slices(batches, text, ENCODED_CHARS):
             ids, ends = words.encode(some)
             raw = memoryview(np.insert(ids, ends[1:], end_id).astype("<u4")).cast("B")
             ends = ends + np.arange(len(ends))
