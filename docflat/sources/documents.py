@@ -77,6 +77,8 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonN
 # A bare number in an array that the parser would write differently: with a fraction or exponent, or -0.
 _FRACTION = r"(-?[0-9]+(?:[.][0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|-0)"
 _BARE = r"([\[,][ \t\r\n]*)" + _FRACTION + r"(?=[ \t\r\n]*[,\]])"
+# Any bare number that some parser would write differently, wherever it stands; 19 digits may not fit a long.
+_BARE_ANYWHERE = r"([\[,:][ \t\r\n]*)" + _FRACTION.replace("|-0)", "|-0|-?[0-9]{19,})") + r"(?=[ \t\r\n]*[,\]}])"
 # Quick tests, one of which any text with a bare number in an array passes.
 _MAYBE, _SPACED = r"[,\[][0-9-]", (", ", "[ ", "\n")
 
@@ -87,26 +89,29 @@ def view(field: str | None = None, doc: str = "doc") -> Column:
     return v if field is None else v.getField(field)
 
 
-def quote_fractions(body: Column) -> Column:
+def quote_fractions(body: Column, anywhere: bool = False) -> Column:
     """Put bare fractions in the arrays of a JSON text into quotes, so that a parser keeps them as written.
 
+    With ``anywhere`` also those in objects, and very long whole numbers.
+
     Texts without any, nearly all, are only searched. The others are cut at their
     quotation marks: every second part lies outside strings.
     """
+    pattern = _BARE_ANYWHERE if anywhere else _BARE
     escapes = (("\\\\", "\u0001"), ('\\"', "\u0002"))
     hidden = body
     for escape, sign in escapes:
         hidden = F.replace(hidden, F.lit(escape), F.lit(sign))
 
     def outside(part: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, F.regexp_replace(part, _BARE, '$1"$2"')).otherwise(part)
+        return F.when(place % 2 == 0, F.regexp_replace(part, pattern, '$1"$2"')).otherwise(part)
 
     quoted = F.array_join(F.transform(F.split(hidden, '"'), outside), '"')
     for escape, sign in escapes:
         quoted = F.replace(quoted, F.lit(sign), F.lit(escape))
     # JSON allows no control characters inside strings, so a text that has the signs is broken anyway.
-    maybe = reduce(or_, [body.contains(s) for s in _SPACED], body.rlike(_MAYBE))
-    bare = maybe & body.rlike(_BARE)
+    maybe = F.lit(True) if anywhere else reduce(or_, [body.contains(s) for s in _SPACED], body.rlike(_MAYBE))
+    bare = maybe & body.rlike(pattern)
     return F.when(bare & ~body.rlike("[\u0001\u0002]"), quoted).otherwise(body)
 
 
