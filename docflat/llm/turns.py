@@ -34,13 +34,16 @@ BATCH = 2000
 Steps = dict[int, tuple[int, tuple[str, ...]]]
 
 
-def reachable(state: int, edits: Callable[[int], dict[str, int]]) -> Steps:
-    """For each state after some insertions and one edit that takes a turn: the least cost, then the first edits by name."""
+def reachable(state: int, edits: Callable[[int], dict[str, int]], staying: int = 0) -> Steps:
+    """For each state after some insertions and one edit that takes a turn: the least cost, then the first edits by name.
+
+    ``staying`` is what it costs besides if the turn isn't deleted.
+    """
     best: Steps = {}
     inserted, cost = (), 0
     for _ in range(3):
         for edit, to in edits(state).items():
-            found = cost + COST[edit], (*inserted, edit)
+            found = cost + COST[edit] + (0 if edit == "delete" else staying), (*inserted, edit)
             best[to] = min(best.get(to, found), found)
         state, inserted, cost = NEXT[state][1], (*inserted, "insert"), cost + COST["insert"]
     return best
@@ -60,7 +63,11 @@ def edits_for(initial: str, droppable: bool) -> Callable[[int], dict[str, int]]:
     return edits
 
 
-STEPS = {(initial, droppable, state): reachable(state, edits_for(initial, droppable)) for initial, droppable, state in product("sua ", (True, False), range(4))}
+#: By a turn's initial and fault, and the state before it.
+STEPS = {
+    (initial, fault, state): reachable(state, edits_for(initial, fault in ("blank", "duplicate")), CUT_OFF if fault == "truncated" else 0)
+    for initial, fault, state in product("sua ", ("blank", "duplicate", "truncated", None), range(4))
+}
 #: Insertions that bring a conversation to a sound end.
 CLOSING = {BEGIN: (), SYSTEM: ("insert", "insert"), USER: ("insert",), ASSISTANT: ()}
 
@@ -85,14 +92,13 @@ class Repair:
         self.survivors = [(BEGIN, 0, self.root)]
 
     def read(self, turn: dict) -> Iterator[Edit]:
-        role, fault = turn["role"][:1], turn["fault"]
-        steps = [STEPS[role if role in ("s", "u", "a") else " ", fault in ("blank", "duplicate"), state] for state, _, _ in self.survivors]
+        role = turn["role"][:1]
+        steps = [STEPS[role if role in ("s", "u", "a") else " ", turn["fault"], state] for state, _, _ in self.survivors]
         best: dict[int, tuple] = {}
         # All survivors have taken the same turns, so none's edits begin with all of another's: their order settles every tie.
         for place, ((_, cost, _), some) in enumerate(zip(self.survivors, steps, strict=True)):
             for to, (more, names) in some.items():
-                kept = CUT_OFF if fault == "truncated" and names[-1] != "delete" else 0
-                found = cost + more + kept, place, names
+                found = cost + more, place, names
                 best[to] = min(best.get(to, found), found)
         survivors = []
         for to, (cost, place, names) in sorted(best.items(), key=lambda x: x[1][1:]):

@@ -53,6 +53,13 @@ def test_repairs_are_the_cheapest_of_all(spark):
         assert got.illegal == sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in itertools.pairwise(chat))
 
 
+def test_turn_cut_off_is_deleted_where_keeping_it_costs_more(spark):
+    # Made-up turns: the third would need an inserted question, and is cut off besides.
+    chat = [("user", "a."), ("assistant", "b."), ("assistant", "c"), ("user", "d."), ("assistant", "e.")]
+    row = audit(repair(spark.createDataFrame([(1, t, *turn) for t, turn in enumerate(chat)], TURNS))).first()
+    assert (row.truncated, row.cost, row.audit) == (1, 4, "KKDKK")
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None), (1, 5, "user", "x."), (1, 9, "assistant", "y."), (1, 9, "assistant", "y."), (None, 1, "user", "no id."), (2, 3, "system", "only.")]
     chats = spark.createDataFrame([(*r, 7) for r in rows], TURNS + ", place int")
