@@ -26,6 +26,8 @@ MEETING, BLOCK = 600, 1500
 COUNTED = 24
 #: Share of pairs at the wanted cosine that each of the two steps may miss.
 MISS = 0.003
+#: Projections, and pairs of vectors, that a task holds at a time, so that its memory depends neither on the number of directions nor on that of links.
+PROJECTED, PAIRED = 2_000_000, 50_000
 
 
 @lru_cache(maxsize=8)
@@ -44,13 +46,28 @@ def sample_pairs(dimension: int, cosine: float, n: int = 20_000) -> tuple[np.nda
 
 def attended(vectors: np.ndarray, n: int, places: int) -> np.ndarray:
     """The ends of directions on which each vector lies farthest out."""
-    out = vectors @ directions(n, vectors.shape[1], 1)
-    out = np.concatenate([out, -out], axis=1)
-    return np.argpartition(-out, places - 1, axis=1)[:, :places] if places < out.shape[1] else np.tile(np.arange(2 * n), (len(out), 1))
-
-
-def calibrate(dimension: int, cosine: float, n: int) -> tuple[int, float, int]:
-    """Places to attend, half width of the counting window, and collisions that a pair needs."""
+    if places >= 2 * n:
+        return np.tile(np.arange(2 * n, dtype=np.int32), (len(vectors), 1))
+    found = np.empty((len(vectors), places), dtype=np.int32)
+    step = max(1, PROJECTED // (2 * n))
+    for i in range(0, len(vectors), step):
+        out = vectors[i : i + step] @ directions(n, vectors.shape[1], 1)
+        found[i : i + step] = np.argpartition(np.concatenate([-out, out], axis=1), places - 1, axis=1)[:, :places]
+    return found
+
+
+def met_before(ends: np.ndarray, i: np.ndarray, j: np.ndarray, here: int) -> np.ndarray:
+    """Whether the vectors of each pair ``i, j`` share an end that comes before ``here``."""
+    earlier = np.where(ends < here, ends, -1)
+    a, b = earlier[i], earlier[j]
+    shared = np.zeros(len(i), dtype=bool)
+    for p in range(ends.shape[1]):
+        shared |= ((a == b[:, p, None]) & (a >= 0)).any(axis=1)
+    return shared
+
+
+def calibrate(dimension: int, cosine: float, n: int, places: int = 1) -> tuple[int, float, int]:
+    """Places to attend, at least those given, half width of the counting window, and collisions that a pair needs."""
     a, b = sample_pairs(dimension, cosine)
 
     def met(places: int) -> float:
@@ -63,7 +80,6 @@ def calibrate(dimension: int, cosine: float, n: int) -> tuple[int, float, int]:
             found += int((x & y).any(axis=1).sum())
         return found / len(a)
 
-    places = 1
     while places < 2 * n and met(places) < 1 - MISS:
         places += 1 + places // 4
     width = float(np.sqrt(2 - 2 * cosine))
@@ -101,7 +117,8 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", v
     places, width, needed = calibrate(dimension, cosine, n)
     while common["count"] * places / (2 * n) > MEETING:
         n *= 2
-        places, width, needed = calibrate(dimension, cosine, n)
+        # Among more directions a pair needs no fewer places to meet.
+        places, width, needed = calibrate(dimension, cosine, n, places)
 
     def matrix(column: pa.Array) -> np.ndarray:
         values = column.flatten().to_numpy().reshape(-1, dimension)
@@ -111,24 +128,22 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", v
         for batch in batches:
             if len(batch):
                 at = attended(matrix(batch.column("v")), n, places)
-                ends = pa.array(np.arange(0, at.size + 1, places, dtype=np.int32))
-                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("v"), pa.ListArray.from_arrays(ends, pa.array(at.ravel().astype(np.int64)))], ["id", "v", "at"])
+                cuts = pa.array(np.arange(0, at.size + 1, places, dtype=np.int32))
+                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("v"), pa.ListArray.from_arrays(cuts, pa.array(at.ravel()))], ["id", "v", "ends"])
 
-    met = good.where(F.size("v") == dimension).mapInArrow(meet, "id long, v array<double>, at array<long>").select("id", "v", F.explode("at").alias("at"))
+    met = good.where(F.size("v") == dimension).mapInArrow(meet, "id long, v array<double>, ends array<int>").select("id", "v", "ends", F.explode("ends").alias("at"))
     met = stored(met, "meeting")
     # A direction with many vectors is cut into blocks, and each pair of blocks is a task of its own.
     blocks = met.groupBy("at").count().select("at", F.ceil(F.col("count") / BLOCK).alias("blocks"))
     placed = met.join(blocks, "at").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
-    tiles = placed.select("id", "v", "at", "block", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other")).select("id", "v", "at", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    tiles = placed.select("id", "v", "ends", "at", "block", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other")).select("id", "v", "ends", "at", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("id")
         here = table.column("at")[0].as_py()
         ids, block, unit = table.column("id").to_numpy(), table.column("block").to_numpy(), matrix(table.column("v").combine_chunks())
         values = (unit @ directions(COUNTED, dimension, 2)).astype(np.float32)
-        member = np.zeros((len(ids), 2 * n), dtype=bool)
-        np.put_along_axis(member, attended(unit, n, places), True, axis=1)
-        earlier = member[:, :here].astype(np.float32)
+        ends = table.column("ends").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         linked = np.zeros((len(ids), len(ids)), dtype=bool)
         links = np.zeros(len(ids), dtype=np.int64)
         across = table.column("low")[0].as_py() != table.column("high")[0].as_py()
@@ -139,13 +154,14 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", v
                 count += np.abs(values[rows_, p, None] - values[None, :, p]) <= width
             possible = count >= needed
             possible &= block[rows_, None] != block[None, :] if across else ids[rows_, None] != ids[None, :]
-            i, j = np.nonzero(possible)
-            near = np.einsum("ij,ij->i", unit[rows_][i], unit[j]) >= cosine
-            i, j = i[near], j[near]
-            linked[a + i, j] = True
-            # Each pair counts where it meets first.
-            first = np.einsum("ij,ij->i", earlier[rows_][i], earlier[j]) == 0
-            links[rows_] += np.bincount(i[first], minlength=len(ids[rows_]))
+            every = np.nonzero(possible)
+            for b in range(0, len(every[0]), PAIRED):
+                i, j = a + every[0][b : b + PAIRED], every[1][b : b + PAIRED]
+                near = np.einsum("ij,ij->i", unit[i], unit[j]) >= cosine
+                i, j = i[near], j[near]
+                linked[i, j] = True
+                # Each pair counts where it meets first.
+                links += np.bincount(i[~met_before(ends, i, j, here)], minlength=len(ids))
         found = np.flatnonzero(linked.any(axis=1))
         roots = ids[found][local_roots(linked[np.ix_(found, found)])] if len(found) else ids[:0]
         return pa.table({"id": ids[found], "root": roots, "links": links[found]})

@@ -1,7 +1,9 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from docflat.llm.near_copies import drop_copies, near_copies, shingles
-from docflat.llm.vector_links import local_roots, vector_links
+from docflat.llm.vector_links import attended, local_roots, met_before, vector_links
 
 
 def texts(rng, n, words=60):
@@ -74,5 +76,21 @@ def test_vectors_link_as_in_a_comparison_of_all_pairs(spark):
     assert found[None].kept
 
 
+def test_projections_take_no_more_memory_for_more_directions():
+    vectors = np.random.default_rng(2).standard_normal((2000, 8))
+    attended(vectors[:1], 8192, 3)
+    tracemalloc.start()
+    try:
+        assert attended(vectors, 8192, 3).shape == (2000, 3)
+        assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_pairs_count_where_they_meet_first():
+    ends = np.array([[5, 1, 9], [9, 7, 5], [9, 2, 8]])
+    assert met_before(ends, np.array([0, 0, 1]), np.array([1, 2, 2]), 9).tolist() == [True, False, False]
+
+
 def test_no_vectors(spark):
     assert vector_links(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
