@@ -2,10 +2,12 @@ import collections
 import hashlib
 import os
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 from docflat.llm import chat, domain_score, html_text, quality, toxicity
+from docflat.storage import checkpoint_root
 
 BYTES = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
 
@@ -172,3 +174,21 @@ def test_domain_score_prefers_the_target(spark, corpus):
     assert len(found) == 2
     assert np.isfinite([(r.target_loss, r.general_loss) for r in found]).all()
     assert domain_score.score(docs.limit(0), domain_score.train(docs.limit(0), docs)).count() == 0
+
+
+def test_domain_score_stores_few_bytes_a_word(spark, monkeypatch):
+    # Made-up texts of random words, so that nearly every pair is a new one.
+    rng = np.random.default_rng(4)
+    rows = [(i, " ".join(f"w{n}" for n in rng.integers(0, 50_000, 500))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def run():
+        before = set(folder.rglob("*.parquet"))
+        found = sorted(domain_score.score(docs, domain_score.train(docs, docs.where("doc_id < 30"))).collect())
+        return found, sum(f.stat().st_size for f in set(folder.rglob("*.parquet")) - before)
+
+    whole, size = run()
+    assert 0 < size < 25 * 300 * 500
+    monkeypatch.setattr(domain_score, "RANGE_CHARS", 100_000)
+    np.testing.assert_allclose(run()[0], whole, rtol=1e-12, atol=1e-12)
