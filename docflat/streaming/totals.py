streaming_registry_totals: read the earlier records once per batch

Symptom: Every batch read all earlier records at least twice, and worked out the vehicles' newest records separately for the totals before and after it.
Evidence: Over 0.05 GB the query read 6,610,877 rows, wrote 305 MB and read 408 MB of shuffle data; the scans of earlier records grow with every batch.
Fix: A delivery now notes which batch it replaces, so replaced records are looked up in those partitions only. One pass over the earlier records gives each touched vehicle's state before and after the batch.
Effect: at 1 GB of input CPU 1136 -> 984 s, shuffle 3.36 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 4.63 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 346 -> 302 MB; at 6 GB of input CPU 5175 -> 3722 s, shuffle 33.66 -> 24.31 GB, spill 0.00 -> 0.00 GB, read 27.60 -> 27.66 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 707 -> 488 MB; with hot keys, at 1 GB of input CPU 1106 -> 1031 s, shuffle 3.36 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 4.63 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 346 -> 302 MB.

@@ -5,7 +5,8 @@ region, or a file is delivered again without the vehicle, its earlier share must
 back.  Three Parquet tables keep what that needs, each with a partition per batch:
 
 ``records``     each file's last record of every vehicle, with the file's delivery time;
-``deliveries``  which delivery of a path came when; only a path's latest one counts;
+``deliveries``  which delivery of a path came when, and the batch of the one that it replaces;
+                only a path's latest one counts;
 ``totals``      the totals after the batch.
 
 A batch looks up the vehicles it touches, finds their newest record before and after, and
@@ -15,7 +16,7 @@ partitions, so a batch that is replayed writes the same again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docflat.functions.casts import lenient_int
@@ -28,7 +29,8 @@ from docflat.streaming.landing import BatchStream, write_partition
 
 REGION = "Region"
 RECORDS = f"path STRING, delivered TIMESTAMP, vehicle_id STRING, export_time BIGINT, pos INT, {REGION} STRING, {MAKE} STRING, reach INT, batch_id BIGINT"
-DELIVERIES = "path STRING, delivered TIMESTAMP, batch_id BIGINT"
+DELIVERIES = "path STRING, delivered TIMESTAMP, replaces BIGINT, batch_id BIGINT"
+ORDER = ["export_time", "path", "pos"]
 SUMS = ["n_vehicles", "n_known", "range_sum"]
 TOTALS = f"{REGION} STRING, {MAKE} STRING, n_vehicles BIGINT, n_known BIGINT, range_sum BIGINT, batch_id BIGINT"
 
@@ -42,10 +44,10 @@ class RegistryTotals(BatchStream):
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self._before("deliveries", DELIVERIES, batch_id)
-        latest = earlier.groupBy("path").agg(F.max("delivered").alias("latest"))
+        latest = earlier.groupBy("path").agg(F.max("delivered").alias("latest"), F.max_by("batch_id", "delivered").alias("replaces"))
         times = batch.groupBy("path").agg(F.max("modified_at").alias("delivered"))
         # A delivery that is no later than the path's latest one changes nothing.
-        newer = times.join(latest, "path", "left").where("latest IS NULL OR delivered > latest").select("path", "delivered")
+        newer = times.join(latest, "path", "left").where("latest IS NULL OR delivered > latest").select("path", "delivered", "replaces")
         write_partition(newer.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{self.state_dir}/deliveries", "batch_id")
         newer = self._of("deliveries", DELIVERIES, batch_id)
         if newer.isEmpty():
@@ -54,18 +56,32 @@ class RegistryTotals(BatchStream):
         recs = vehicle_records(valid_documents(parse_documents(files)), [REGION, MAKE, RANGE], {"delivered": F.col("modified_at")})
         last = recs.groupBy("source_file", "vehicle_id").agg(F.max_by(F.struct("delivered", "export_time", "pos", REGION, MAKE, lenient_int(RANGE).alias("reach")), "pos").alias("r"))
         write_partition(last.select(F.col("source_file").alias("path"), "vehicle_id", "r.*").withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{self.state_dir}/records", "batch_id")
-
-        known, added = self._before("records", RECORDS, batch_id), self._of("records", RECORDS, batch_id)
-        replaced = known.join(newer.select("path"), "path", "left_semi")
-        touched = added.select("vehicle_id").union(replaced.select("vehicle_id")).distinct()
-        counted = known.join(touched, "vehicle_id", "left_semi").join(latest, "path").where("delivered = latest").drop("latest")
-        after = counted.join(newer.select("path"), "path", "left_anti").unionByName(added)
-        change = self._shares(counted, -1).unionByName(self._shares(after, 1))
         totals = self._of("totals", TOTALS, self._last("totals", TOTALS, batch_id)).select(REGION, MAKE, *SUMS)
-        summed = totals.unionByName(change).groupBy(REGION, MAKE).agg(*(F.sum(c).alias(c) for c in SUMS))
+        summed = totals.unionByName(self.change(batch_id)).groupBy(REGION, MAKE).agg(*(F.sum(c).alias(c) for c in SUMS))
         # Rows without vehicles stay in the table, so that every batch has a partition.
         write_partition(summed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{self.state_dir}/totals", "batch_id")
 
+    def change(self, batch_id: int) -> DataFrame:
+        """What a batch changes in the totals, from the deliveries and records that it stored."""
+        known, added = self._before("records", RECORDS, batch_id), self._of("records", RECORDS, batch_id)
+        gone = self._of("deliveries", DELIVERIES, batch_id).where("replaces IS NOT NULL").select("path", F.col("replaces").alias("batch_id"))
+        # Only the partitions that hold replaced deliveries are searched for them.
+        batches = [r[0] for r in gone.select("batch_id").distinct().collect()]
+        replaced = known.where(F.col("batch_id").isin(batches)).join(gone, ["path", "batch_id"], "left_semi")
+        # As its order comes first, the largest of a vehicle's records is the newest.
+        record = F.struct(*ORDER, REGION, MAKE, "reach")
+        touched = added.select("vehicle_id", record.alias("new")).unionByName(replaced.select("vehicle_id", record.alias("old")), allowMissingColumns=True)
+        touched = touched.groupBy("vehicle_id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+
+        next_batch = F.lead("batch_id").over(Window.partitionBy("path").orderBy("batch_id"))
+        outdated = self._before("deliveries", DELIVERIES, batch_id + 1).select("path", "batch_id", next_batch.alias("next")).where("next IS NOT NULL")
+        kept = known.join(touched.select("vehicle_id"), "vehicle_id", "left_semi").join(outdated, ["path", "batch_id"], "left_anti")
+        kept = newest_per_key(kept.select("vehicle_id", *ORDER, REGION, MAKE, "reach"), "vehicle_id", ORDER).select("vehicle_id", record.alias("kept"))
+        # A kept record counts before and after the batch, unless a replaced or a new one is newer.
+        before, after = F.greatest("kept", "old").alias("r"), F.greatest("kept", "new").alias("r")
+        shares = F.inline(F.array(F.struct(F.lit(-1).alias("sign"), before), F.struct(F.lit(1).alias("sign"), after)))
+        return self._sums(touched.join(kept, "vehicle_id", "full").select(shares).where("r IS NOT NULL").select("sign", "r.*"))
+
     def _of(self, name: str, schema: str, batch_id: int) -> DataFrame:
         """The partition that a batch wrote."""
         return self._before(name, schema, batch_id + 1).where(F.col("batch_id") == batch_id)
@@ -75,14 +91,13 @@ class RegistryTotals(BatchStream):
         return self._before(name, schema, batch_id).agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
 
     @staticmethod
-    def _shares(recs: DataFrame, sign: int) -> DataFrame:
-        """What the newest record of every vehicle adds to the totals, or takes from them."""
-        best = newest_per_key(recs.select("vehicle_id", "export_time", "path", "pos", REGION, MAKE, "reach"), "vehicle_id", ["export_time", "path", "pos"])
-        has = F.col("reach") > 0
-        return best.groupBy(REGION, MAKE).agg(
-            (sign * F.count(F.lit(1))).alias("n_vehicles"),
-            (sign * F.count(F.when(has, 1))).alias("n_known"),
-            (sign * F.coalesce(F.sum(F.when(has, F.col("reach"))), F.lit(0))).alias("range_sum"),
+    def _sums(recs: DataFrame) -> DataFrame:
+        """What records add to the totals (``sign`` 1), or take from them (-1)."""
+        sign, has = F.col("sign"), F.col("reach") > 0
+        return recs.groupBy(REGION, MAKE).agg(
+            F.sum(sign).alias("n_vehicles"),
+            F.sum(F.when(has, sign).otherwise(0)).alias("n_known"),
+            F.sum(F.when(has, sign * F.col("reach").cast("bigint")).otherwise(0)).alias("range_sum"),
         )
 
     def totals(self) -> DataFrame:
